@@ -162,3 +162,16 @@ def build_range(
     if silver_root is not None and ok_days:
         write_days(rows, silver_root, ok_days)
     return rows.select(F.col("folder_day").alias("run_day"), *SILVER_COLUMNS), failed
+
+
+def rebuild_days(bronze: DataFrame, days: list[dt.date], ingestion: dt.datetime, silver_root: str) -> dict[dt.date, list[str]]:
+    """Strictly rebuild each given day from `bronze` (all versions of those
+    days). A day that fails validation is replaced by zero rows until a later
+    version makes it valid. Returns the invalid file keys of failed days."""
+    files = parsed_files(bronze).where(F.col("folder_day").isin(days) & F.col("hour").between(0, 23))
+    bad = files.where(~F.col("accepted")).groupBy("folder_day").agg(F.sort_array(F.collect_list("object_key")).alias("keys"))
+    failed = {r[0]: list(r[1]) for r in bad.collect()}
+    ok_days = [d for d in days if d not in failed]
+    good = files.where(F.col("folder_day").isin(ok_days)) if ok_days else files.where(F.lit(False))
+    write_days(day_rows(good, _lit_ts(ingestion)), silver_root, days)
+    return failed
