@@ -3,7 +3,10 @@
 Every current file is parsed once into a variant. Envelope checks and the
 checks of every record run inside the file's row (record checks through
 `transform` over the record array), so deciding whether a file is accepted
-needs no shuffle and no second parse. Error names are sorted and distinct.
+needs no shuffle and no second parse. A record of the usual shape is cleared
+by one type probe of the whole record and a few value tests; only other
+records pay for the field-by-field checks that name errors. Error names are
+sorted and distinct.
 """
 
 from __future__ import annotations
@@ -39,7 +42,34 @@ def envelope_errors(v: Column) -> Column:
     return F.when(v.isNull(), F.array(F.lit("not_json"))).otherwise(jc.error_list(checks))
 
 
+# JSON type layouts of a typical valid location-feed record (optional Area and
+# Development present or absent); any other layout takes the detailed checks.
+_LTA_TYPICAL = [
+    "OBJECT<Agency: STRING, Area: STRING, AvailableLots: BIGINT, CarParkID: STRING, Development: STRING, Location: STRING, LotType: STRING>",
+    "OBJECT<Agency: STRING, AvailableLots: BIGINT, CarParkID: STRING, Development: STRING, Location: STRING, LotType: STRING>",
+    "OBJECT<Agency: STRING, Area: STRING, AvailableLots: BIGINT, CarParkID: STRING, Location: STRING, LotType: STRING>",
+    "OBJECT<Agency: STRING, AvailableLots: BIGINT, CarParkID: STRING, Location: STRING, LotType: STRING>",
+]
+
+
+def _lta_typical_ok(r: Column) -> Column:
+    """One type probe of the whole record plus three value tests decide the common valid case."""
+    lots = F.try_variant_get(r, "$.AvailableLots", "bigint")
+    return (
+        F.schema_of_variant(r).isin(_LTA_TYPICAL)
+        & lots.between(0, jc.INT32_MAX)
+        & F.try_variant_get(r, "$.LotType", "string").isin(LOT_TYPES)
+        & F.try_variant_get(r, "$.Agency", "string").isin(AGENCIES)
+    )
+
+
 def lta_record_errors(r: Column) -> Column:
+    return F.when(F.coalesce(_lta_typical_ok(r), F.lit(False)), F.array().cast("array<string>")).otherwise(
+        _lta_record_errors_detailed(r)
+    )
+
+
+def _lta_record_errors_detailed(r: Column) -> Column:
     checks = []
     checks += jc.text_errors(jc.field(r, "CarParkID"), "CarParkID")
     checks += jc.text_errors(jc.field(r, "Location"), "Location")
@@ -64,7 +94,41 @@ def _info_entry_errors(e: Column, i: Column) -> Column:
     )
 
 
+# JSON type layouts of a typical housing-feed record: every lot entry holds
+# text counts, with or without a lot type.
+_HDB_TYPICAL = [
+    "OBJECT<carpark_info: ARRAY<OBJECT<lot_type: STRING, lots_available: STRING, total_lots: STRING>>, carpark_number: STRING, update_datetime: STRING>",
+    "OBJECT<carpark_info: ARRAY<OBJECT<lots_available: STRING, total_lots: STRING>>, carpark_number: STRING, update_datetime: STRING>",
+]
+_SHORT_DIGITS = r"^[0-9]{1,9}$"  # at most nine digits: always within 0..2147483647
+
+
+def _hdb_entry_typical_ok(e: Column) -> Column:
+    lot = F.try_variant_get(e, "$.lot_type", "variant")
+    return F.coalesce(
+        F.try_variant_get(e, "$.lots_available", "string").rlike(_SHORT_DIGITS)
+        & F.try_variant_get(e, "$.total_lots", "string").rlike(_SHORT_DIGITS)
+        & (lot.isNull() | F.try_variant_get(e, "$.lot_type", "string").isin(HDB_LOT_TYPES)),
+        F.lit(False),
+    )
+
+
+def _hdb_typical_ok(r: Column) -> Column:
+    entries = F.try_variant_get(r, "$.carpark_info", "array<variant>")
+    return (
+        F.schema_of_variant(r).isin(_HDB_TYPICAL)
+        & (F.size(entries) > 0)
+        & F.forall(entries, _hdb_entry_typical_ok)
+    )
+
+
 def hdb_record_errors(r: Column) -> Column:
+    return F.when(F.coalesce(_hdb_typical_ok(r), F.lit(False)), F.array().cast("array<string>")).otherwise(
+        _hdb_record_errors_detailed(r)
+    )
+
+
+def _hdb_record_errors_detailed(r: Column) -> Column:
     info = jc.field(r, "carpark_info")
     entries = jc.as_array(info)
     checks = []

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parkwise.functions.materialize import materialize
 from parkwise.operators import silver, validation
 from parkwise.sources import lake
 from parkwise.sources.tables import SILVER_COLUMNS, SILVER_DDL
@@ -33,8 +34,16 @@ def previous_day(trigger: str) -> dt.date:
     return dt.date.fromisoformat(trigger[:10]) - dt.timedelta(days=1)
 
 
-def parsed_files(bronze: DataFrame) -> DataFrame:
-    return validation.parse_files(lake.current_files(bronze))
+def parsed_files(bronze: DataFrame, days: list[dt.date] | None = None, materialized: bool = True) -> DataFrame:
+    """Current feed files parsed and validated once. With `days`, only those
+    folder days' hour folders 00 to 23 are read and parsed. The result is
+    checkpointed (raw bodies dropped), since the location and housing sides of
+    the build, the validation gate and the writer all read it."""
+    files = lake.current_files(bronze)
+    if days is not None:
+        files = files.where(F.col("folder_day").isin(days) & F.col("hour").between(0, 23))
+    parsed = validation.parse_files(files).drop("body")
+    return materialize(parsed) if materialized else parsed
 
 
 def day_files(parsed: DataFrame, run_day: dt.date) -> DataFrame:
@@ -64,6 +73,12 @@ def rejected_files(files: DataFrame) -> DataFrame:
     )
 
 
+def days_with_rows(files: DataFrame) -> set:
+    """Folder days whose accepted location-feed files hold at least one record."""
+    rows = files.where((F.col("source") == "lta") & F.col("accepted") & (F.col("n_records") > 0))
+    return {r[0] for r in rows.select("folder_day").distinct().collect()}
+
+
 def day_rows(files: DataFrame, ingestion: Column, match_lot_type: bool = False) -> DataFrame:
     return silver.silver_rows(files, ingestion, match_lot_type=match_lot_type)
 
@@ -79,10 +94,11 @@ def day_dir(silver_root: str, run_day: dt.date) -> str:
     return f"{silver_root.rstrip('/')}/year={run_day:%Y}/month={run_day:%m}/day={run_day:%d}"
 
 
-def write_days(rows: DataFrame, silver_root: str, days: list[dt.date]) -> None:
+def write_days(rows: DataFrame, silver_root: str, days: list[dt.date], present: set | None = None) -> None:
     """Replace the given days under silver_root with `rows` (which carry
     folder_day and the ordering columns). Days without rows are replaced by an
-    empty file, which dynamic overwrite alone would not do."""
+    empty file, which dynamic overwrite alone would not do. `present` (days
+    known to have rows) saves a pass over `rows`."""
     spark = rows.sparkSession
     ordered = (
         _with_day_folders(rows, "folder_day")
@@ -97,7 +113,8 @@ def write_days(rows: DataFrame, silver_root: str, days: list[dt.date]) -> None:
         .partitionBy("year", "month", "day")
         .parquet(silver_root)
     )
-    present = {r[0] for r in rows.select("folder_day").distinct().collect()}
+    if present is None:
+        present = {r[0] for r in rows.select("folder_day").distinct().collect()}
     for day in days:
         if day not in present:
             empty = spark.createDataFrame([], SILVER_DDL)
@@ -116,13 +133,13 @@ def build_day(
     match_lot_type: bool = False,
 ) -> DataFrame:
     """Strict daily build: fail on any invalid file, else return (and write) the day's rows."""
-    files = day_files(parsed_files(bronze), run_day)
+    files = day_files(parsed_files(bronze, [run_day]), run_day)
     rejects = rejected_files(files).select("object_key", "errors").collect()
     if rejects:
         raise ValidationFailed(run_day, [(r[0], list(r[1])) for r in rejects])
     rows = day_rows(files, _lit_ts(ingestion), match_lot_type)
     if silver_root is not None:
-        write_days(rows, silver_root, [run_day])
+        write_days(rows, silver_root, [run_day], days_with_rows(files))
     return rows.select(*SILVER_COLUMNS)
 
 
@@ -130,13 +147,13 @@ def build_day_quarantine(
     bronze: DataFrame, run_day: dt.date, ingestion: dt.datetime, silver_root: str | None = None, rejects_dir: str | None = None
 ) -> tuple[DataFrame, DataFrame, dict[str, int]]:
     """Quarantine build: rows from accepted files only, plus a rejects table."""
-    files = day_files(parsed_files(bronze), run_day)
+    files = day_files(parsed_files(bronze, [run_day]), run_day)
     counts = files.agg(F.count_if(F.col("accepted")).alias("a"), F.count_if(~F.col("accepted")).alias("r")).first()
     report = {"accepted_files": int(counts["a"] or 0), "rejected_files": int(counts["r"] or 0)}
     rows = day_rows(files.where(F.col("accepted")), _lit_ts(ingestion))
     rejects = rejected_files(files).select("object_key", "errors")
     if silver_root is not None:
-        write_days(rows, silver_root, [run_day])
+        write_days(rows, silver_root, [run_day], days_with_rows(files))
     if rejects_dir is not None:
         rejects.write.mode("overwrite").parquet(rejects_dir)
     return rows.select(*SILVER_COLUMNS), rejects, report
@@ -150,9 +167,8 @@ def build_range(
     Returns the successful days' rows (with run_day) and, for failed days, the
     keys of their invalid files. Failed days are not written.
     """
-    files = parsed_files(bronze).where(
-        F.col("folder_day").between(F.lit(first_day), F.lit(last_day)) & F.col("hour").between(0, 23)
-    )
+    span = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
+    files = parsed_files(bronze, span)
     bad = files.where(~F.col("accepted")).groupBy("folder_day").agg(F.sort_array(F.collect_list("object_key")).alias("keys"))
     failed = {r[0]: list(r[1]) for r in bad.collect()}
     ok_days = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
@@ -160,7 +176,7 @@ def build_range(
     good = files.where(F.col("folder_day").isin(ok_days)) if ok_days else files.where(F.lit(False))
     rows = day_rows(good, _lit_ts(ingestion))
     if silver_root is not None and ok_days:
-        write_days(rows, silver_root, ok_days)
+        write_days(rows, silver_root, ok_days, days_with_rows(good))
     return rows.select(F.col("folder_day").alias("run_day"), *SILVER_COLUMNS), failed
 
 
@@ -168,10 +184,10 @@ def rebuild_days(bronze: DataFrame, days: list[dt.date], ingestion: dt.datetime,
     """Strictly rebuild each given day from `bronze` (all versions of those
     days). A day that fails validation is replaced by zero rows until a later
     version makes it valid. Returns the invalid file keys of failed days."""
-    files = parsed_files(bronze).where(F.col("folder_day").isin(days) & F.col("hour").between(0, 23))
+    files = parsed_files(bronze, days)
     bad = files.where(~F.col("accepted")).groupBy("folder_day").agg(F.sort_array(F.collect_list("object_key")).alias("keys"))
     failed = {r[0]: list(r[1]) for r in bad.collect()}
     ok_days = [d for d in days if d not in failed]
     good = files.where(F.col("folder_day").isin(ok_days)) if ok_days else files.where(F.lit(False))
-    write_days(day_rows(good, _lit_ts(ingestion)), silver_root, days)
+    write_days(day_rows(good, _lit_ts(ingestion)), silver_root, days, days_with_rows(good))
     return failed
