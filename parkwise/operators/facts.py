@@ -19,13 +19,34 @@ KEY = ["carpark_id", "lot_type", "snapshot_timestamp"]
 SERIES = ["carpark_id", "lot_type"]
 
 
+# Order in which the kept row of a key is chosen: later ingestion, fewer free
+# lots, larger total (NULL last), then coordinates (NaN sorts after numbers,
+# NULL last) and text in binary order (NULL last).
+_ORDER_SPEC = [
+    ("ingestion_timestamp", "desc"),
+    ("lots_available", "asc"),
+    ("total_lots", "desc_nulls_last"),
+    ("location_latitude", "asc_nulls_last"),
+    ("location_longitude", "asc_nulls_last"),
+    ("area", "asc_nulls_last"),
+    ("development", "asc_nulls_last"),
+    ("agency", "asc_nulls_last"),
+    ("source_filepath", "asc_nulls_last"),
+]
+_ORDER_NAMES = [name for name, _ in _ORDER_SPEC]
+ALL_PAYLOAD = _ORDER_NAMES
+
+
+def _sort_col(name: str, how: str) -> Column:
+    c = F.col(name)
+    return {"desc": c.desc(), "asc": c.asc(), "desc_nulls_last": c.desc_nulls_last(), "asc_nulls_last": c.asc_nulls_last()}[how]
+
+
 def _asc_nulls_last(c: str):
     return lambda: [F.col(c).isNull(), F.col(c)]
 
 
-# Order in which the kept row of a key is chosen, as (column, sort fields).
-# Smaller struct wins: later ingestion, fewer free lots, larger total (NULL
-# last), then coordinates (NaN after numbers, NULL last) and text (NULL last).
+# The same order as struct fields, for min() over a struct (smaller wins).
 _ORDER = [
     ("ingestion_timestamp", lambda: [-F.unix_micros(F.col("ingestion_timestamp"))]),
     ("lots_available", lambda: [F.col("lots_available")]),
@@ -37,29 +58,26 @@ _ORDER = [
     ("agency", _asc_nulls_last("agency")),
     ("source_filepath", _asc_nulls_last("source_filepath")),
 ]
-_ORDER_NAMES = [name for name, _ in _ORDER]
-ALL_PAYLOAD = _ORDER_NAMES
 
 
 def observation_dedup(silver: DataFrame, payload: Sequence[str] = ALL_PAYLOAD) -> DataFrame:
     """One row per (carpark_id, lot_type, snapshot_timestamp) with a duplicates count.
 
-    Runs as one hash-partitioned aggregate with map-side partial aggregation:
-    a hot car park listed once per zone is reduced before the shuffle. Only the
-    ordering columns that can change the kept `payload` values are carried, so
+    One shuffle on the full key, then a sorted window per key. Keys are small
+    groups (a hub listed once per zone contributes one row per zone to a key),
+    so no task holds more than a slot's listings of one car park. Only the
+    ordering columns that can change the kept `payload` values are read, so
     the scan reads no more columns than needed.
     """
-    needed = [c for c in payload]
+    needed = list(payload)
     last_idx = max([_ORDER_NAMES.index(c) for c in needed if c in _ORDER_NAMES] + [0])
-    fields: list[Column] = []
-    for i, (_, sort_fields) in enumerate(_ORDER[: last_idx + 1]):
-        for j, f in enumerate(sort_fields()):
-            fields.append(f.alias(f"_o{i}_{j}"))
-    for c in needed:
-        fields.append(F.col(c).alias(c))
-    best = F.min(F.struct(*fields)).alias("_best")
-    agg = silver.groupBy(*KEY).agg(best, F.count(F.lit(1)).alias("duplicates"))
-    return agg.select(*KEY, *[F.col("_best")[c].alias(c) for c in needed], "duplicates")
+    order = [_sort_col(n, how) for n, how in _ORDER_SPEC[: last_idx + 1]]
+    cols = list(dict.fromkeys([*KEY, *needed, *_ORDER_NAMES[: last_idx + 1]]))
+    w_key = Window.partitionBy(*KEY)
+    ranked = silver.select(*cols).withColumns(
+        {"_rn": F.row_number().over(w_key.orderBy(*order)), "duplicates": F.count(F.lit(1)).over(w_key)}
+    )
+    return ranked.where(F.col("_rn") == 1).select(*KEY, *needed, "duplicates")
 
 
 def derive_capacity(obs: DataFrame) -> DataFrame:
