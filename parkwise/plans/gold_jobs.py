@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkwise.operators import facts as fx
-from parkwise.operators import nearby, profiles, runs
+from parkwise.operators import learning, nearby, profiles, runs
 from parkwise.plans.facts_table import refresh_facts_table
 from parkwise.session import scratch_dir
 from parkwise.sources.tables import read_destinations, read_silver
@@ -209,3 +209,50 @@ def run_same_slot_last_week(spark: SparkSession, lake: str) -> DataFrame:
 
 def run_carpark_neighbours(spark: SparkSession, lake: str) -> DataFrame:
     return nearby.carpark_neighbours(nearby.carpark_locations(read_silver(spark, lake)))
+
+
+def run_time_to_full_backtest(spark: SparkSession, lake: str) -> DataFrame:
+    return runs.time_to_full_backtest(_facts(spark, lake))
+
+
+def run_availability_forecast(spark: SparkSession, lake: str) -> DataFrame:
+    predictions, _ = learning.availability_forecast(_facts(spark, lake))
+    return predictions.select(*fx.SERIES, "snapshot_timestamp", "actual_lots_available", "predicted_lots_available")
+
+
+def availability_forecast_report(spark: SparkSession, lake: str) -> DataFrame:
+    """Mean absolute error of the forecast and of the same-time-last-week baseline."""
+    _, report = learning.availability_forecast(_facts(spark, lake))
+    return report
+
+
+def run_full_risk_classifier(spark: SparkSession, lake: str, radius_m: float = 1000, lot_type: str = "C") -> DataFrame:
+    """Per destination with an arrival: car parks within the radius ranked by
+    the learned chance of finding them full in the arrival's cell."""
+    facts = _facts(spark, lake)
+    model = learning.full_risk_model(facts.where(F.col("lot_type") == lot_type))
+    locs, targets = _locations_and_targets(spark, lake)
+    from parkwise.functions import timecells as tc
+
+    t = targets.where(F.col("arrival").isNotNull()).select(
+        "target_id", "latitude", "longitude", "arrival",
+        tc.local_weekday(F.col("arrival")).alias("weekday"), tc.local_bucket_minute(F.col("arrival")).alias("bucket_minute"),
+    )
+    cand = nearby.within_radius(t, locs, radius_m).withColumn("lot_type", F.lit(lot_type))
+    scored = learning.score_full_risk(model, cand).where(F.col("p_full").isNotNull())
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("target_id").orderBy("p_full", "distance_m", "carpark_id")
+    return scored.select(
+        "target_id", "arrival", "carpark_id", "distance_m", "p_full", F.row_number().over(w).alias("rank")
+    )
+
+
+def run_profile_clusters(spark: SparkSession, lake: str, k: int = 8) -> DataFrame:
+    vectors = learning.week_vectors(profiles.weekly_profile(_facts(spark, lake)))
+    return learning.profile_clusters(vectors, k)
+
+
+def run_similar_carparks(spark: SparkSession, lake: str, k: int = 5, min_shared: int = 84) -> DataFrame:
+    vectors = learning.week_vectors(profiles.weekly_profile(_facts(spark, lake)), require_full=False)
+    return learning.similar_carparks(vectors.where(F.col("n_cells") >= min_shared), k, min_shared)
