@@ -256,3 +256,12 @@ def run_profile_clusters(spark: SparkSession, lake: str, k: int = 8) -> DataFram
 def run_similar_carparks(spark: SparkSession, lake: str, k: int = 5, min_shared: int = 84) -> DataFrame:
     vectors = learning.week_vectors(profiles.weekly_profile(_facts(spark, lake)), require_full=False)
     return learning.similar_carparks(vectors.where(F.col("n_cells") >= min_shared), k, min_shared)
+
+
+def run_observation_upsert(spark: SparkSession, lake: str) -> DataFrame:
+    """Merge every ingestion batch of the silver history into a keyed table."""
+    from parkwise.plans import observation_store
+
+    table = scratch_dir(spark, "observations")
+    observation_store.merge_silver_batches(spark, read_silver(spark, lake), table)
+    return observation_store.read_table(spark, table)
