@@ -8,7 +8,10 @@ import oracle
 from parkwise.plans import gold_jobs
 from parkwise.reference_sql import available, reference_sql
 
-NAMES = [n for n in available() if hasattr(gold_jobs, f"run_{n}")]
+# The keyed observation table merges batch by batch; its own test compares it
+# with the same reference SQL on the smallest tables.
+MERGED_BY_BATCH = {"observation_upsert"}
+NAMES = [n for n in available() if hasattr(gold_jobs, f"run_{n}") and n not in MERGED_BY_BATCH]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
