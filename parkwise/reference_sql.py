@@ -18,11 +18,15 @@ def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if not p.stem.endswith("_cte"))
 
 
-def reference_sql(name: str) -> str:
-    text = (SQL_DIR / f"{name}.sql").read_text()
+def with_ctes(text: str) -> str:
+    """Replace `{name_cte}` placeholders in SQL text with the shared fragments."""
 
     def splice(match: re.Match) -> str:
         body = (SQL_DIR / f"{match.group(1)}.sql").read_text()
         return "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--"))
 
     return re.sub(r"\{(\w+_cte)\}", splice, text)
+
+
+def reference_sql(name: str) -> str:
+    return with_ctes((SQL_DIR / f"{name}.sql").read_text())
