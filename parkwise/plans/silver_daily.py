@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkwise.functions.materialize import materialize
+from parkwise.session import use_micros_timestamps
 from parkwise.operators import silver, validation
 from parkwise.sources import lake
 from parkwise.sources.tables import SILVER_COLUMNS, SILVER_DDL
@@ -100,6 +101,7 @@ def write_days(rows: DataFrame, silver_root: str, days: list[dt.date], present:
     empty file, which dynamic overwrite alone would not do. `present` (days
     known to have rows) saves a pass over `rows`."""
     spark = rows.sparkSession
+    use_micros_timestamps(spark)
     ordered = (
         _with_day_folders(rows, "folder_day")
         .repartition("year", "month", "day")

@@ -67,3 +67,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/parkwise/{purpose}/{uuid.uuid4().hex}"
+
+
+def use_micros_timestamps(spark: SparkSession) -> None:
+    """Parquet written by the jobs stores timestamps as microseconds, not the
+    legacy 96-bit encoding (a session setting Spark reads at write time)."""
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
