@@ -227,12 +227,19 @@ def lot_type_join(lta: DataFrame, parsed: DataFrame) -> DataFrame:
 def silver_order(rows: DataFrame) -> DataFrame:
     """Number each day's rows in storage order: hour folder, slot, file key, position.
 
-    The ordinal is a running count per day, so each day is numbered by one
-    task; a day is bounded by the feed's cadence (144 slots per source)."""
-    w = Window.partitionBy("folder_day").orderBy("hour_folder", "snapshot_timestamp", "source_filepath", "position")
-    return rows.select(
+    Silver holds exactly one row per record of each accepted location-feed
+    file, so a row's ordinal is its file's offset within the day plus its
+    record position plus one. Offsets come from a running sum over one row per
+    file (at most a few hundred per day); the records themselves are never
+    ranked by a window."""
+    order = ["hour_folder", "snapshot_timestamp", "source_filepath"]
+    files = rows.groupBy("folder_day", *order).agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("folder_day").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select("folder_day", "source_filepath", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
+    numbered = rows.join(offsets, ["folder_day", "source_filepath"], "inner")
+    return numbered.select(
         F.col("folder_day").alias("run_day"),
-        F.row_number().over(w).cast("long").alias("ordinal"),
+        (F.col("_offset") + F.col("position") + 1).cast("long").alias("ordinal"),
         "carpark_id",
         "snapshot_timestamp",
         "lot_type",

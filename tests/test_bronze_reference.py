@@ -69,3 +69,47 @@ def test_backfill_judges_days_separately(spark, lake):
             assert counts.get(day, 0) == n
         else:
             assert day not in counts
+
+
+def test_feed_slot_gaps(spark, lake):
+    folder, fs = lake
+    present = {(f["source"], f["timestamp"]) for f in fs if not f["env_errors"] and f["timestamp"]}
+    if not present:
+        pytest.skip("no valid files")
+    lo, hi = min(t for _, t in present), max(t for _, t in present)
+    step = dt.timedelta(minutes=10)
+    expected = {}
+    for src in ("lta", "hdb"):
+        run = []
+        t = lo
+        while t <= hi + step:
+            if t <= hi and (src, t) not in present:
+                run.append(t)
+            elif run:
+                for x in run:
+                    expected[(src, x)] = (run[0], len(run))
+                run = []
+            t += step
+    got = {(r.source, r.snapshot_timestamp): (r.run_start, r.run_length) for r in silver_jobs.run_feed_slot_gaps(spark, folder).collect()}
+    assert got == expected
+
+
+def test_silver_order_is_storage_order(spark, lake):
+    folder, fs = lake
+    files = sorted(
+        (f["folder_day"], f["hour_folder"], f["timestamp"], f["object_key"], len(f["records"]))
+        for f in fs
+        if f["source"] == "lta" and f["accepted"] and f["folder_day"]
+    )
+    expected, counters = {}, Counter()
+    for day, _, _, key, n in files:
+        for pos in range(n):
+            counters[day] += 1
+            expected[(key, pos)] = (day, counters[day])
+    got = silver_jobs.run_silver_order(spark, folder).collect()
+    by_day = Counter(r.run_day for r in got)
+    assert by_day == counters
+    seen = {(r.run_day, r.ordinal) for r in got}
+    assert seen == set(expected.values())
+    order = {v: key for (key, _), v in expected.items()}
+    assert all(order[(r.run_day, r.ordinal)] == r.source_filepath for r in got)
