@@ -295,7 +295,7 @@ def volatility_ranking(facts: DataFrame, min_samples: int = 2, k: int = 10) -> D
 
 
 def validate_silver(silver: DataFrame) -> DataFrame:
-    """Violations of the silver contract, one row per rule, all rules present."""
+    """Violations of the silver schema rules, one row per rule, all rules present."""
     lot_types = ["C", "H", "S", "Y", "unknown"]
     agencies = ["HDB", "LTA", "URA"]
     rules = [

@@ -105,6 +105,6 @@ def assert_same(spark_df, con, sql: str, digits: int = 6) -> None:
         only_spark, only_duck = _pair_leftovers(only_spark, only_duck)
     if only_spark or only_duck:
         raise AssertionError(
-            f"{sum(only_spark.values())} rows only in Spark, {sum(only_duck.values())} only in reference\n"
-            f"spark: {list(only_spark)[:3]}\nreference: {list(only_duck)[:3]}"
+            f"{sum(only_spark.values())} rows only in Spark, {sum(only_duck.values())} only in the SQL answer\n"
+            f"spark: {list(only_spark)[:3]}\nSQL: {list(only_duck)[:3]}"
         )
