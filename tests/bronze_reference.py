@@ -238,3 +238,33 @@ def silver_rows(fs: list[dict], ingestion) -> list[tuple]:
                  r["Agency"], ingestion, f["object_key"])
             )
     return rows
+
+
+def silver_rows_by_lot_type(fs: list[dict], ingestion) -> list[tuple]:
+    """Silver where each location record matches the housing entry of its own lot type."""
+    best = {}
+    for f in fs:
+        if f["source"] != "hdb" or not f["accepted"]:
+            continue
+        for pos, r in enumerate(f["records"]):
+            for epos, e in enumerate(r["carpark_info"]):
+                k = (f["hour_folder"], f["timestamp"], r["carpark_number"], e.get("lot_type", "unknown"))
+                cand = (f["object_key"], pos, epos, e)
+                if k not in best or cand[:3] > best[k][:3]:
+                    best[k] = cand
+    rows = []
+    for f in fs:
+        if f["source"] != "lta" or not f["accepted"]:
+            continue
+        for r in f["records"]:
+            m = best.get((f["hour_folder"], f["timestamp"], r["CarParkID"], r["LotType"])) if f["hour_folder"] else None
+            lat, lon = location(r["Location"])
+            if m:
+                lots, total = whole(m[3]["lots_available"]), whole(m[3]["total_lots"])
+            else:
+                lots, total = whole(r["AvailableLots"]), None
+            rows.append(
+                (r["CarParkID"], f["timestamp"], r["LotType"], lots, total, lat, lon, r.get("Area"), r.get("Development"),
+                 r["Agency"], ingestion, f["object_key"])
+            )
+    return rows

@@ -113,3 +113,12 @@ def test_silver_order_is_storage_order(spark, lake):
     assert seen == set(expected.values())
     order = {v: key for (key, _), v in expected.items()}
     assert all(order[(r.run_day, r.ordinal)] == r.source_filepath for r in got)
+
+
+def test_silver_by_lot_type(spark, lake):
+    folder, fs = lake
+    ingestion = silver_jobs.FIXED_INGESTION
+    expected = ref.silver_rows_by_lot_type(fs, ingestion.replace(tzinfo=None))
+    df = silver_jobs.run_silver_lot_type_match(spark, folder)
+    only_a, only_b = oracle.diff(oracle.rows_of_spark(df, df.columns), expected)
+    assert not only_a and not only_b, (list(only_a)[:2], list(only_b)[:2])
