@@ -220,7 +220,7 @@ def run_availability_forecast(spark: SparkSession, lake: str) -> DataFrame:
     return predictions.select(*fx.SERIES, "snapshot_timestamp", "actual_lots_available", "predicted_lots_available")
 
 
-def availability_forecast_report(spark: SparkSession, lake: str) -> DataFrame:
+def run_availability_forecast_report(spark: SparkSession, lake: str) -> DataFrame:
     """Mean absolute error of the forecast and of the same-time-last-week baseline."""
     _, report = learning.availability_forecast(_facts(spark, lake))
     return report
