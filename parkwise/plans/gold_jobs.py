@@ -187,9 +187,16 @@ def run_time_to_full(spark: SparkSession, lake: str, as_of: str | None = None) -
     return runs.time_to_full(facts, as_of_col)
 
 
+def _locations(spark: SparkSession, lake: str) -> DataFrame:
+    """Site locations, one row per car park, checkpointed because the grid
+    width and the radius join both read them."""
+    from parkwise.functions.materialize import materialize
+
+    return materialize(nearby.carpark_locations(read_silver(spark, lake)))
+
+
 def _locations_and_targets(spark: SparkSession, lake: str) -> tuple[DataFrame, DataFrame]:
-    silver = read_silver(spark, lake)
-    return nearby.carpark_locations(silver), read_destinations(spark, lake)
+    return _locations(spark, lake), read_destinations(spark, lake)
 
 
 def run_best_carparks_nearby(spark: SparkSession, lake: str) -> DataFrame:
@@ -208,7 +215,7 @@ def run_same_slot_last_week(spark: SparkSession, lake: str) -> DataFrame:
 
 
 def run_carpark_neighbours(spark: SparkSession, lake: str) -> DataFrame:
-    return nearby.carpark_neighbours(nearby.carpark_locations(read_silver(spark, lake)))
+    return nearby.carpark_neighbours(_locations(spark, lake))
 
 
 def run_time_to_full_backtest(spark: SparkSession, lake: str) -> DataFrame:
