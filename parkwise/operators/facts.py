@@ -63,21 +63,24 @@ _ORDER = [
 def observation_dedup(silver: DataFrame, payload: Sequence[str] = ALL_PAYLOAD) -> DataFrame:
     """One row per (carpark_id, lot_type, snapshot_timestamp) with a duplicates count.
 
-    One shuffle on the full key, then a sorted window per key. Keys are small
-    groups (a hub listed once per zone contributes one row per zone to a key),
-    so no task holds more than a slot's listings of one car park. Only the
-    ordering columns that can change the kept `payload` values are read, so
-    the scan reads no more columns than needed.
+    A grouped aggregate keeps the minimum of a struct that encodes the kept-row
+    order, with map-side partial aggregation: repeated copies of a key, however
+    many, collapse inside each map task before the shuffle, so a key holding a
+    large share of the rows never lands whole in one task. Only the ordering
+    columns that can change the kept `payload` values are read, so the scan
+    reads no more columns than needed.
     """
     needed = list(payload)
     last_idx = max([_ORDER_NAMES.index(c) for c in needed if c in _ORDER_NAMES] + [0])
-    order = [_sort_col(n, how) for n, how in _ORDER_SPEC[: last_idx + 1]]
-    cols = list(dict.fromkeys([*KEY, *needed, *_ORDER_NAMES[: last_idx + 1]]))
-    w_key = Window.partitionBy(*KEY)
-    ranked = silver.select(*cols).withColumns(
-        {"_rn": F.row_number().over(w_key.orderBy(*order)), "duplicates": F.count(F.lit(1)).over(w_key)}
-    )
-    return ranked.where(F.col("_rn") == 1).select(*KEY, *needed, "duplicates")
+    fields: list[Column] = []
+    for i, (_, sort_fields) in enumerate(_ORDER[: last_idx + 1]):
+        for j, f in enumerate(sort_fields()):
+            fields.append(f.alias(f"_o{i}_{j}"))
+    for c in needed:
+        fields.append(F.col(c).alias(c))
+    best = F.min(F.struct(*fields)).alias("_best")
+    agg = silver.groupBy(*KEY).agg(best, F.count(F.lit(1)).alias("duplicates"))
+    return agg.select(*KEY, *[F.col("_best")[c].alias(c) for c in needed], "duplicates")
 
 
 def derive_capacity(obs: DataFrame) -> DataFrame:
