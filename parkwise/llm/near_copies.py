@@ -7,11 +7,12 @@ their Jaccard similarity, and vary less than with independent hashes, since one
 shingle never offers the same rank twice. Once every place holds less than j, the
 offers of rank j and later can't win, and the rest is skipped.
 
-Signatures are cut into bands. Documents that agree in at least two bands are
-candidates, and their full shingle sets decide. Groups of many copies are not
-paired off: documents with equal sets are one to begin with, each document is first
-tied to one other, and pairs inside a band are made only between groups that this
-leaves apart.
+Signatures are cut into bands. Documents with equal sets are one from there on.
+Each document is tied to the first document of every band it agrees with at least
+twice, which gathers all that may be near copies in groups. In a group the full
+shingle sets decide: blocks of documents are compared at once by multiplying their
+tables of shingles, and only as many links leave a task as hold its documents
+together, never all pairs.
 """
 
 from __future__ import annotations
@@ -26,8 +27,11 @@ from pyspark.sql import functions as F
 
 from parkwise.functions.materialize import materialize
 from parkwise.llm.components import components
+from parkwise.llm.sizes import if_small
 
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
+#: Columns of a table of shingles that are multiplied at once.
+SLAB = 4096
 #: Words whose digests a worker remembers.
 REMEMBERED = 500_000
 
@@ -66,28 +70,34 @@ def shingles(text: bytes, width: int, digests: WordDigests) -> np.ndarray:
 
 
 def signature(items: np.ndarray, places: int) -> np.ndarray:
-    """SuperMinHash of a set of digests; `places` is a power of two.
+    """SuperMinHash of a set of digests; `places` is a prime number.
 
-    An item's order of the places is start + j * step with an odd step, which
-    meets every place once. Values hold the rank in the upper and the fraction in
-    the lower 32 bits.
+    An item's order of the places is start + j * step, which meets every place
+    once. Values hold the rank in the upper and the fraction in the lower 32 bits.
     """
     least = np.full(places, np.iinfo(np.uint64).max)
     seed = scramble(items)
-    mask, high = np.uint64(places - 1), np.uint64(32)
-    start, step = seed & mask, (seed >> high) | np.uint64(1)
-    for j in range(places):
-        rank = np.uint64(j)
-        offer = (rank << high) | (scramble(seed ^ scramble(np.full(1, rank))) >> high)
-        np.minimum.at(least, ((start + rank * step) & mask).astype(np.intp), offer)
-        if least.max() >> high <= rank:
+    high = np.uint64(32)
+    start, step = seed % np.uint64(places), (seed >> high) % np.uint64(places - 1) + np.uint64(1)
+    at_once = max(1, 4096 // len(items))  # ranks, since small sets need many
+    for first in range(0, places, at_once):
+        rank = np.arange(first, min(places, first + at_once), dtype=np.uint64)[:, None]
+        offer = (rank << high) | (scramble(seed ^ scramble(rank)) >> high)
+        np.minimum.at(least, ((start + rank * step) % np.uint64(places)).astype(np.intp).ravel(), offer.ravel())
+        if least.max() >> high <= rank[-1, 0]:
             break
     return least
 
 
+def prime_from(n: int) -> int:
+    while any(n % i == 0 for i in range(2, int(n**0.5) + 1)):
+        n += 1
+    return n
+
+
 def sign(width: int, bands: int, rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Rows (doc_id, body) become (doc_id, n_shingles, set digests, band digests)."""
-    places = 1 << (bands * rows - 1).bit_length()
+    places = prime_from(bands * rows)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digests = WordDigests()
@@ -113,7 +123,7 @@ def sign(width: int, bands: int, rows: int) -> Callable[[Iterator[pa.RecordBatch
 
 
 def shingle_sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Rows (doc_id, body) become (doc_id, items): the whole set of each text."""
+    """Rows with a `body` have the text's whole set, `items`, instead."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digests = WordDigests()
@@ -121,22 +131,43 @@ def shingle_sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             for start in range(0, whole.num_rows, 500):
                 batch = whole.slice(start, 500)
                 sets = [shingles(body.as_py(), width, digests).view(np.int64) for body in batch.column("body")]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], names=["doc_id", "items"])
+                others = [name for name in batch.schema.names if name != "body"]
+                yield pa.RecordBatch.from_arrays([*map(batch.column, others), pa.array(sets, pa.list_(pa.int64()))], names=[*others, "items"])
 
     return run
 
 
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (u, v) whose whole sets are similar enough."""
-    a, b = sets.select(F.col("doc_id").alias("u"), F.col("items").alias("a")), sets.select(F.col("doc_id").alias("v"), F.col("items").alias("b"))
-    both = F.size(F.array_intersect("a", "b"))
-    return (
-        pairs.join(a, "u")
-        .join(b, "v")
-        .select("u", "v", both.alias("both"), (F.size("a") + F.size("b")).alias("sum"))
-        .filter(F.lit(100) * F.col("both") >= F.lit(percent) * (F.col("sum") - F.col("both")))
-        .select("u", "v")
-    )
+def links_in_block(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """From rows (doc_id, items) the links (u, v) that hold similar documents together."""
+
+    def run(block: pa.Table) -> pa.Table:
+        ids, sets = block.column("doc_id").to_numpy(), block.column("items").combine_chunks()
+        n, sizes = len(ids), np.diff(sets.offsets.to_numpy())
+        _, column, times = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        row = np.repeat(np.arange(n), sizes)
+        # Shingles of one document add nothing; the others are counted SLAB at a time.
+        column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[column]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        both = np.zeros((n, n), dtype=np.float32)
+        for start in range(0, int((times > 1).sum()), SLAB):
+            a, b = np.searchsorted(column, (start, start + SLAB))
+            table = np.zeros((n, SLAB), dtype=np.float32)
+            table[row[a:b], column[a:b] - start] = 1
+            both += table @ table.T
+        linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
+        links, open_ = [], np.ones(n, dtype=bool)
+        for i in range(n):
+            # Walk through everything that hangs together with this document.
+            todo, open_[i] = [i] if open_[i] else [], False
+            while todo:
+                near = np.flatnonzero(linked[todo.pop()] & open_)
+                open_[near] = False
+                links += [(ids[i], ids[j]) for j in near]
+                todo += near.tolist()
+        return pa.table({"u": pa.array([x[0] for x in links], pa.int64()), "v": pa.array([x[1] for x in links], pa.int64())})
+
+    return run
 
 
 def near_copies(
@@ -147,6 +178,7 @@ def near_copies(
     percent: int = 75,
     bands: int = 40,
     rows: int = 4,
+    compared: int = 250,
 ) -> DataFrame:
     """One row for each document with the group of near copies it belongs to.
 
@@ -157,7 +189,8 @@ def near_copies(
     connect. Columns: doc_id, n_shingles, component_id (the group's smallest id),
     kept (true for that document).
 
-    A pair at the limit of 75 per cent is missed with a chance of 5 in a million
+    Groups of more than `compared` candidates are compared in parts of that size. A
+    pair at the limit of 75 per cent is missed with a chance of 5 in a million
     with the given bands. A text that is null or has no words is linked with
     nothing. Ids are whole numbers. Rows that repeat an id and its set give one
     row, and rows with the same id and other texts share their group. Rows with a
@@ -173,48 +206,30 @@ def near_copies(
     firsts = linked.groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n"))
     equal = materialize(linked.select("doc_id", "set_key").join(firsts.filter("n > 1"), "set_key").select("doc_id", "first").distinct())
     alone = linked.join(equal.filter("doc_id != first").select("doc_id"), "doc_id", "left_anti")
-    banded = alone.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "key"))
+    banded = alone.select("doc_id", F.posexplode("bands").alias("band", "key"))
     heads = banded.groupBy("band", "key").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    banded = materialize(banded.join(heads, ["band", "key"]))
-
-    # First tie each document to the head that it meets in most bands.
-    met = banded.filter("doc_id != head").groupBy("doc_id", "head").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    best = met.groupBy("doc_id").agg(F.max(F.struct("n", -F.col("head"))).alias("best"))
-    ties = materialize(best.select(F.col("doc_id").alias("u"), (-F.col("best.col2")).alias("v")))
-    candidates = banded.select("doc_id").distinct()
-    sets = materialize(
-        texts.join(candidates, "doc_id", "left_semi").mapInArrow(shingle_sets(width), "doc_id long, items array<long>").dropDuplicates(["doc_id"])
+    met = banded.join(heads, ["band", "key"]).filter("doc_id != head").groupBy("doc_id", "head").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    groups = components(met.select(F.col("doc_id").alias("u"), F.col("head").alias("v"))).toDF("doc_id", "group")
+
+    # Deal each group out in parts, and let every two parts meet in a task.
+    parts = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / compared).cast("int").alias("parts"))
+    dealt = materialize(groups.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")))
+    sets = (
+        texts.join(if_small(dealt), "doc_id")
+        .select("doc_id", "body", "group", "parts", "part")
+        .mapInArrow(shingle_sets(width), "doc_id long, group long, parts int, part int, items array<long>")
     )
-    links = materialize(similar(ties, sets, percent))
-
-    # Then look inside the bands for pairs between groups that are still apart.
-    group = components(links).withColumnRenamed("node", "doc_id")
-    banded = banded.join(group, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    apart = banded.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    inside = materialize(banded.join(apart.select("band", "key"), ["band", "key"], "left_semi").select("band", "key", "doc_id", "n_shingles", "component"))
-    a, b = inside.alias("a"), inside.alias("b")
-    small, large = F.least("a.n_shingles", "b.n_shingles"), F.greatest("a.n_shingles", "b.n_shingles")
-    pairs = (
-        a.join(
-            b,
-            (F.col("a.band") == F.col("b.band"))
-            & (F.col("a.key") == F.col("b.key"))
-            & (F.col("a.doc_id") < F.col("b.doc_id"))
-            & (F.col("a.component") != F.col("b.component"))
-            & (F.lit(100) * small >= F.lit(percent) * large),
-        )
-        .groupBy(F.col("a.doc_id").alias("u"), F.col("b.doc_id").alias("v"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .filter("n > 1")
-        .drop("n")
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    met_parts = sets.select("doc_id", "group", "part", "items", other.alias("other")).select(
+        "doc_id", "items", "group", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b")
     )
-    more = similar(pairs, sets, percent)
-    all_links = links.unionByName(more).unionByName(equal.select(F.col("doc_id").alias("u"), F.col("first").alias("v")))
-    groups = components(all_links).withColumnRenamed("node", "doc_id")
+    links = met_parts.groupBy("group", "a", "b").applyInArrow(links_in_block(percent), "u long, v long")
+    all_links = links.unionByName(equal.select(F.col("doc_id").alias("u"), F.col("first").alias("v")))
+    found = components(all_links).withColumnRenamed("node", "doc_id")
     component = F.coalesce("component", "doc_id")
     return (
         signed.select("doc_id", "n_shingles", "set_key")
         .distinct()
-        .join(groups, "doc_id", "left")
+        .join(found, "doc_id", "left")
         .select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept"))
     )

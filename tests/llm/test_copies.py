@@ -90,7 +90,7 @@ def test_signatures_estimate_similarity():
     errors = []
     for _ in range(60):
         items = scramble(rng.integers(0, 1 << 63, 300).astype(np.uint64))
-        a, b = signature(items[:250], 256), signature(items[50:], 256)
+        a, b = signature(items[:250], 257), signature(items[50:], 257)
         errors.append((a == b).mean() - 200 / 300)
     assert abs(np.mean(errors)) < 0.01
     assert np.std(errors) < 0.03  # independent hashes would vary by 0.0295
