@@ -13,19 +13,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parkwise.functions.materialize import materialize
 from parkwise.llm.byte_bpe import encode, read_ranks
 from parkwise.llm.exact_copies import exact_copies
 from parkwise.llm.jobs import VOCABULARY, read
 from parkwise.llm.near_copies import near_copies
 from parkwise.llm.quality import keep_good, train_quality
+from parkwise.llm.sizes import if_small
 from parkwise.llm.source_mix import mix_sources
 from parkwise.session import scratch_dir
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The documents whose id is not in the column doc_id of `dropped`."""
-    ids = dropped.select(F.col("doc_id").alias("_dropped_id"))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_dropped_id")), "left_anti")
+    ids = materialize(dropped.select(F.col("doc_id").alias("_dropped_id")))
+    return docs.join(if_small(ids), F.col("doc_id").eqNullSafe(F.col("_dropped_id")), "left_anti")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,9 +47,9 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its share of words."""
-    copies = mix_sources(docs).filter("copies != 1").select(F.col("doc_id").alias("_mixed_id"), F.col("copies").alias("_copies"))
+    copies = materialize(mix_sources(docs).filter("copies != 1").select(F.col("doc_id").alias("_mixed_id"), F.col("copies").alias("_copies")))
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    taken = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_mixed_id")), "left").withColumn("_copies", F.coalesce("_copies", F.lit(1)))
+    taken = docs.join(if_small(copies), F.col("doc_id").eqNullSafe(F.col("_mixed_id")), "left").withColumn("_copies", F.coalesce("_copies", F.lit(1)))
     return taken.filter("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*columns)
 
 

@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkwise.functions.materialize import materialize
+from parkwise.llm.sizes import if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
-#: Sources up to this number are sent to all tasks (below 10 MB); more are joined.
-SMALL = 50_000
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...], most: float) -> DataFrame:
@@ -70,7 +69,7 @@ def solve_tilts(sources: DataFrame, sizes: DataFrame, most: float, close: float
         words = F.col("n") * F.col("size") * rate(most)
         inner = F.col("tilt") * F.col("size") < math.log(most)
         sums = (
-            sizes.join(F.broadcast(state.select("number", "tilt")) if state.count() <= SMALL else state.select("number", "tilt"), "number")
+            sizes.join(if_small(state.select("number", "tilt")), "number")
             .groupBy("number")
             .agg(F.sum(words).alias("words"), F.sum(F.when(inner, words * F.col("size")).otherwise(0.0)).alias("slope"))
         )
@@ -146,11 +145,10 @@ def mix_sources(
         F.sum(F.col("n") * F.col("size").cast("double") * F.col("size")).alias("squares"),
     )
     sources = materialize(source_targets(sources, weights, most))
-    few = sources.count() <= SMALL
 
     def with_source(rows: DataFrame, columns: DataFrame) -> DataFrame:
         columns = columns.withColumnRenamed("source", "of")
-        return rows.join(F.broadcast(columns) if few else columns, F.col("source").eqNullSafe(F.col("of"))).drop("of", "source")
+        return rows.join(if_small(columns), F.col("source").eqNullSafe(F.col("of"))).drop("of", "source")
 
     tilts = solve_tilts(sources, with_source(by_size.filter("size > 0"), sources.select("source", "number")), most)
     part = F.pmod(F.xxhash64("doc_id", "size"), F.ceil(F.col("source_docs") / settled_together))
