@@ -1,10 +1,10 @@
 """Byte-level BPE: texts to token ids and back.
 
 A text is split by the vocabulary's pattern. In each piece an Aho-Corasick
-automaton finds the longest token at every place (bytes stand as Latin-1
-characters, since the automaton takes text). The encoder walks from the left with
-longest tokens and steps back to shorter ones where two neighbours don't fit: two
-tokens fit when merging their joined bytes by rank gives just these two. A row of
+automaton finds the longest tokens (bytes stand as Latin-1 characters, since the
+automaton takes text). The encoder walks from the left with longest tokens and
+steps back to shorter ones where two neighbours don't fit: two tokens fit when
+merging their joined bytes by rank gives just these two. A row of
 tokens whose neighbours all fit is the one that the merges produce, and each place
 is tried once, so the time is linear in the piece's length.
 """
@@ -27,7 +27,9 @@ from pyspark.sql.types import ArrayType, IntegerType
 #: The split pattern that belongs to the vocabulary files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Entries that a worker remembers: pieces with their ids, and pairs of tokens.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
+#: Texts encoded before their ids are passed on.
+AT_ONCE = 500
 
 
 def read_ranks(spark: SparkSession, path: str) -> tuple[bytes, ...]:
@@ -48,34 +50,64 @@ class Encoder:
         self.split = regex.compile(pattern).findall
         self.fits = lru_cache(REMEMBERED)(self._fits)
         self.pieces: dict[str, tuple[int, ...]] = {}
+        self.splits = [self.merged(token, stop=2) for token in tokens]
+        if any(i <= max(split) for i, split in enumerate(self.splits) if len(split) == 2):
+            raise ValueError("a token has a lower rank than its parts")
         # A token that its own bytes don't merge to stands only for a whole piece.
-        self.usable = {token: i for i, token in enumerate(tokens) if self.merged(token) == [i]}
+        self.usable = {t: i for i, (t, split) in enumerate(zip(tokens, self.splits)) if len(t) == 1 or len(split) == 2 and b"".join(tokens[x] for x in split) in self.ranks}
         self.automaton = ahocorasick.Automaton()
-        for token in self.usable:
-            self.automaton.add_word(token.decode("latin-1"), len(token))
+        for token, i in self.usable.items():
+            self.automaton.add_word(token.decode("latin-1"), (i, len(token)))
         self.automaton.make_automaton()
+        self.edges = [lru_cache(None)(lambda i, side=side: self._edge(i, side)) for side in (0, 1)]
 
-    def merged(self, data: bytes) -> list[int]:
-        """Merge by rank, pair by pair; for the short strings of one or two tokens."""
+    def merged(self, data: bytes, stop: int = 1) -> list[int]:
+        """Merge by rank, pair by pair, until `stop` parts are left or none can be merged."""
         parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
+        while len(parts) > stop:
             rank, at = min((self.ranks.get(a + b, len(self.ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             if rank == len(self.ranks):
                 break
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return [self.ranks[x] for x in parts]
 
+    def _edge(self, token: int, side: int) -> list[int]:
+        """What lies at one side of a token while it is merged, from a byte to itself."""
+        return [*(self.edges[side](self.splits[token][side]) if len(self.tokens[token]) > 1 else ()), token]
+
     def _fits(self, left: int, right: int) -> bool:
-        return self.merged(self.tokens[left] + self.tokens[right]) == [left, right]
+        """Whether no merge crosses the border between two tokens.
+
+        Follow the parts on both sides of the border in the order of their merges; a
+        crossing one would have to come before the next merge on either side.
+        """
+        a, b, i, j, last = self.edges[1](left), self.edges[0](right), 0, 0, len(self.ranks)
+        while True:
+            next_a, next_b = a[i + 1] if i + 1 < len(a) else last, b[j + 1] if j + 1 < len(b) else last
+            across = self.ranks.get(self.tokens[a[i]] + self.tokens[b[j]], last)
+            if across < next_a and across <= next_b and across < last:
+                return False
+            if next_a == next_b == last:
+                return True
+            if next_a <= next_b:
+                i += 1
+            else:
+                j += 1
 
     def piece(self, data: bytes) -> tuple[int, ...]:
         if data in self.ranks:
             return (self.ranks[data],)
+        text = data.decode("latin-1")
+        # Mostly the longest tokens fit as they come.
+        greedy = [found for _, found in self.automaton.iter_long(text)]
+        ids = [i for i, _ in greedy]
+        if sum(size for _, size in greedy) == len(data) and all(map(self.fits, ids, ids[1:])):
+            return tuple(ids)
         longest = [0] * len(data)
-        for end, size in self.automaton.iter(data.decode("latin-1")):
+        for end, (_, size) in self.automaton.iter(text):
             # Of the tokens that start at a place, the last to end is the longest.
             longest[end - size + 1] = size
-        ids: list[int] = []
+        ids = []
         starts: list[int] = []
         dead: set[int] = set()
         at, size = 0, longest[0]
@@ -130,7 +162,8 @@ def encode(docs: DataFrame, tokens: tuple[bytes, ...], text_col: str = "text", i
     def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = encoder_of(shared.value, pattern)
         for texts in batches:
-            yield pd.Series([np.array(encoder.encode(x), dtype=np.int32) for x in texts], dtype=object)
+            for start in range(0, len(texts), AT_ONCE):
+                yield pd.Series([np.array(encoder.encode(x), dtype=np.int32) for x in texts.iloc[start : start + AT_ONCE]], dtype=object)
 
     return docs.withColumn(ids_col, ids_of(F.coalesce(F.col(text_col), F.lit(""))))
 
@@ -147,7 +180,8 @@ def decode(docs: DataFrame, tokens: tuple[bytes, ...], ids_col: str = "ids", byt
     def bytes_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         vocabulary = pa.array(shared.value, pa.large_binary())
         for arrays in batches:
-            yield arrays.map(lambda ids: None if ids is None else joined(vocabulary, ids))
+            for start in range(0, len(arrays), AT_ONCE):
+                yield pd.Series([None if ids is None else joined(vocabulary, ids) for ids in arrays.iloc[start : start + AT_ONCE]], dtype=object)
 
     return docs.withColumn(bytes_col, bytes_of(F.col(ids_col)))
 

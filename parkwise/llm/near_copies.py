@@ -33,7 +33,7 @@ MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0
 #: Columns of a table of shingles that are multiplied at once.
 SLAB = 4096
 #: Words whose digests a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 class WordDigests(dict):

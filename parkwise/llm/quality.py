@@ -25,7 +25,7 @@ WORDS, PLACES = 512, 32
 SHAPES = bytes(97 if 97 <= c <= 122 or c > 127 else 65 if 65 <= c <= 90 else 48 if 48 <= c <= 57 else c for c in range(256))
 
 
-@lru_cache(300_000)
+@lru_cache(100_000)
 def word_columns(word: bytes) -> tuple[int, int]:
     """A word counts by itself and by its shape, such as Aa, 0 or a$$$ for long runs."""
     shape = word[-8:].translate(SHAPES)
