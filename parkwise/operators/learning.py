@@ -217,19 +217,19 @@ def profile_clusters(vectors: DataFrame, k: int = 8, max_passes: int = 200) -> D
     while len(centroids) < k_used:
         far = _assign(vectors, centroids).orderBy(F.desc("distance"), *SERIES).select("vec").first()[0]
         centroids.append(list(far))
-    previous = None
-    assigned = _assign(vectors, centroids)
+    assigned = materialize(_assign(vectors, centroids))
     for _ in range(max_passes):
         means = _centroids(assigned)
-        for c in range(k_used):
-            if c not in means:
-                far = assigned.orderBy(F.desc("distance"), *SERIES).select("vec").first()[0]
-                means[c] = list(far)
-        centroids = [means[c] for c in range(k_used)]
-        if centroids == previous:
+        empty = [c for c in range(k_used) if c not in means]
+        if empty:
+            far = assigned.groupBy("vec").agg(F.max("distance").alias("d")).orderBy(F.desc("d"), "vec").select("vec").limit(len(empty))
+            means |= {c: list(r[0]) for c, r in zip(empty, far.collect())}
+        before, assigned = assigned, materialize(_assign(vectors, [means[c] for c in range(k_used)]))
+        moved = assigned.join(before.select(*SERIES, F.col("cluster").alias("_before")), SERIES).where("cluster != _before")
+        if not empty and not moved.limit(1).count():
             break
-        previous = centroids
-        assigned = materialize(_assign(vectors, centroids))
+    else:
+        raise RuntimeError(f"the clusters still change after {max_passes} passes")
     return assigned.select(*SERIES, F.col("cluster").cast("int"), "distance")
 
 

@@ -10,6 +10,8 @@ Validation always runs as its own action before the output is touched.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +42,10 @@ def parsed_files(bronze: DataFrame, days: list[dt.date] | None = None, materiali
     folder days' hour folders 00 to 23 are read and parsed. The result is
     checkpointed (raw bodies dropped), since the location and housing sides of
     the build, the validation gate and the writer all read it."""
+    if days is not None:
+        # Conditions on the key's start reach the scan; those on parsed columns don't.
+        starts = [F.col("object_key").startswith(lake.day_prefix(source, day)) for source in lake.SOURCES for day in days]
+        bronze = bronze.where(reduce(or_, starts, F.lit(False)))
     files = lake.current_files(bronze)
     if days is not None:
         files = files.where(F.col("folder_day").isin(days) & F.col("hour").between(0, 23))

@@ -141,7 +141,7 @@ def run_silver_order(spark: SparkSession, folder: str, ingestion: dt.datetime =
 def run_hourly_union(spark: SparkSession, folder: str, run_day: dt.date | None = None, ingestion: dt.datetime | None = None) -> DataFrame:
     run_day = run_day or _first_day(spark, folder)
     ingestion = ingestion or daily.default_ingestion(run_day)
-    files = daily.day_files(_parsed(spark, folder), run_day)
+    files = daily.day_files(daily.parsed_files(read_bronze_objects(spark, folder), [run_day]), run_day)
     rows = silver.silver_rows(files, daily._lit_ts(ingestion))
     return rows.select(F.col("hour").cast("int").alias("hour"), *SILVER_COLUMNS)
 

@@ -7,6 +7,7 @@ not depend on the session time zone. The helpers here only tune execution.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -42,12 +43,6 @@ def local_session(app_name: str = "parkwise", cores: int | str = "*", shuffle_pa
     return spark
 
 
-def apply_job_conf(spark: SparkSession) -> None:
-    """Apply the settings the jobs need to an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by spark.checkpoint.dir.
 
@@ -57,6 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="run-", dir=os.environ.get("TMPDIR", "/tmp"))
         spark.conf.set("spark.checkpoint.dir", root)

@@ -7,10 +7,13 @@ object; the current content of a key is its latest row. Keys follow
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BRONZE_PREFIX = "level=bronze/"
+SOURCES = ("lta", "hdb")
 _SOURCE = r"^level=bronze/source=(lta|hdb)/"
 _FOLDERS = r"^level=bronze/source=(lta|hdb)/(year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/hour=([0-9]{2}))/"
 
@@ -23,6 +26,11 @@ def current_objects(bronze: DataFrame) -> DataFrame:
     )
 
 
+def day_prefix(source: str, day: dt.date) -> str:
+    """What the keys of one feed's files of a day start with."""
+    return f"{BRONZE_PREFIX}source={source}/year={day:%Y}/month={day:%m}/day={day:%d}/"
+
+
 def is_placeholder(key: Column) -> Column:
     return key.endswith("/")
 
