@@ -41,39 +41,48 @@ def read_ranks(spark: SparkSession, path: str) -> tuple[bytes, ...]:
     return tuple(ranks[i] for i in range(len(ranks)))
 
 
+def merged(data: bytes, ranks: dict[bytes, int], stop: int = 1) -> list[int]:
+    """Merge bytes by rank, pair by pair, until `stop` parts are left or none can be merged."""
+    parts = [data[i : i + 1] for i in range(len(data))]
+    while len(parts) > stop:
+        rank, at = min((ranks.get(a + b, len(ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+        if rank == len(ranks):
+            break
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return [ranks[x] for x in parts]
+
+
+def last_parts(tokens: tuple[bytes, ...]) -> list[list[int]]:
+    """The two tokens that each token is merged from in the end."""
+    ranks = {token: i for i, token in enumerate(tokens)}
+    parts = [merged(token, ranks, stop=2) for token in tokens]
+    if any(i <= max(pair) for i, pair in enumerate(parts) if len(pair) == 2):
+        raise ValueError("a token has a lower rank than its parts")
+    return parts
+
+
 class Encoder:
     """Ids of a text's tokens, equal to merging the bytes of each piece by rank."""
 
-    def __init__(self, tokens: tuple[bytes, ...], pattern: str = PATTERN):
+    def __init__(self, tokens: tuple[bytes, ...], parts: list[list[int]], pattern: str = PATTERN):
         self.ranks = {token: i for i, token in enumerate(tokens)}
-        self.tokens = tokens
+        self.tokens, self.splits = tokens, parts
         self.split = regex.compile(pattern).findall
         self.fits = lru_cache(REMEMBERED)(self._fits)
         self.pieces: dict[str, tuple[int, ...]] = {}
-        self.splits = [self.merged(token, stop=2) for token in tokens]
-        if any(i <= max(split) for i, split in enumerate(self.splits) if len(split) == 2):
-            raise ValueError("a token has a lower rank than its parts")
         # A token that its own bytes don't merge to stands only for a whole piece.
-        self.usable = {t: i for i, (t, split) in enumerate(zip(tokens, self.splits)) if len(t) == 1 or len(split) == 2 and b"".join(tokens[x] for x in split) in self.ranks}
+        self.usable = {t: i for i, (t, split) in enumerate(zip(tokens, parts)) if len(split) <= 2}
         self.automaton = ahocorasick.Automaton()
         for token, i in self.usable.items():
             self.automaton.add_word(token.decode("latin-1"), (i, len(token)))
         self.automaton.make_automaton()
-        self.edges = [lru_cache(None)(lambda i, side=side: self._edge(i, side)) for side in (0, 1)]
-
-    def merged(self, data: bytes, stop: int = 1) -> list[int]:
-        """Merge by rank, pair by pair, until `stop` parts are left or none can be merged."""
-        parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > stop:
-            rank, at = min((self.ranks.get(a + b, len(self.ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[x] for x in parts]
-
-    def _edge(self, token: int, side: int) -> list[int]:
+
+    def edge(self, token: int, side: int) -> list[int]:
         """What lies at one side of a token while it is merged, from a byte to itself."""
-        return [*(self.edges[side](self.splits[token][side]) if len(self.tokens[token]) > 1 else ()), token]
+        parts = [token]
+        while len(self.tokens[parts[-1]]) > 1:
+            parts.append(self.splits[parts[-1]][side])
+        return parts[::-1]
 
     def _fits(self, left: int, right: int) -> bool:
         """Whether no merge crosses the border between two tokens.
@@ -81,7 +90,7 @@ class Encoder:
         Follow the parts on both sides of the border in the order of their merges; a
         crossing one would have to come before the next merge on either side.
         """
-        a, b, i, j, last = self.edges[1](left), self.edges[0](right), 0, 0, len(self.ranks)
+        a, b, i, j, last = self.edge(left, 1), self.edge(right, 0), 0, 0, len(self.ranks)
         while True:
             next_a, next_b = a[i + 1] if i + 1 < len(a) else last, b[j + 1] if j + 1 < len(b) else last
             across = self.ranks.get(self.tokens[a[i]] + self.tokens[b[j]], last)
@@ -143,12 +152,6 @@ class Encoder:
         return ids
 
 
-@lru_cache(1)
-def encoder_of(tokens: tuple[bytes, ...], pattern: str) -> Encoder:
-    """A worker keeps its encoder, and what that remembers, from task to task."""
-    return Encoder(tokens, pattern)
-
-
 def encode(docs: DataFrame, tokens: tuple[bytes, ...], text_col: str = "text", ids_col: str = "ids", pattern: str = PATTERN) -> DataFrame:
     """Add the token ids of each text as an array column.
 
@@ -156,14 +159,15 @@ def encode(docs: DataFrame, tokens: tuple[bytes, ...], text_col: str = "text", i
     looked for: their names in a text are ordinary text. An earlier column of the
     name `ids_col` is replaced; all others stay.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokens)
+    shared = docs.sparkSession.sparkContext.broadcast((tokens, last_parts(tokens)))
 
     @F.pandas_udf(ArrayType(IntegerType()))
     def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = encoder_of(shared.value, pattern)
+        encoder = Encoder(*shared.value, pattern)  # goes with the task, and all it remembers
         for texts in batches:
             for start in range(0, len(texts), AT_ONCE):
                 yield pd.Series([np.array(encoder.encode(x), dtype=np.int32) for x in texts.iloc[start : start + AT_ONCE]], dtype=object)
+        encoder.fits = None  # refers to the encoder and would keep it
 
     return docs.withColumn(ids_col, ids_of(F.coalesce(F.col(text_col), F.lit(""))))
 

@@ -173,6 +173,7 @@ def judge_batches(model: QualityModel, least: float, filtered: bool) -> Callable
                         [batch.column("doc_id"), *map(pa.array, (content, page, score, score >= least))],
                         names=["doc_id", "content_score", "page_score", "score", "kept"],
                     )
+        word_columns.cache_clear()  # workers live on
 
     return run
 

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
-from parkwise.llm.byte_bpe import PATTERN, decode, encode, encoder_of, read_ranks
+from parkwise.llm.byte_bpe import PATTERN, Encoder, decode, encode, last_parts, read_ranks
 from parkwise.llm.class_lm import exchange, score_with_classes
 from parkwise.llm.jobs import VOCABULARY, run_licence_notices
 from parkwise.llm.licences import Notice, find_notices
@@ -34,7 +34,7 @@ def test_ids_equal_those_of_rank_merging(docs, rows, tokens, plain):
 
 
 def test_ids_of_hard_pieces(tokens, plain):
-    encoder = encoder_of(tokens, PATTERN)
+    encoder = Encoder(tokens, last_parts(tokens))
     rng = np.random.default_rng(3)
     letters = ["a", "e", "n", "t", "ß", "é", "字", "😀", "z", "ing", "th"]
     texts = ["".join(rng.choice(letters, rng.integers(1, 60))) for _ in range(3000)]
