@@ -167,6 +167,7 @@ def encode(docs: DataFrame, tokens: tuple[bytes, ...], text_col: str = "text", i
         for texts in batches:
             for start in range(0, len(texts), AT_ONCE):
                 yield pd.Series([np.array(encoder.encode(x), dtype=np.int32) for x in texts.iloc[start : start + AT_ONCE]], dtype=object)
+            pa.default_memory_pool().release_unused()
         encoder.fits = None  # refers to the encoder and would keep it
 
     return docs.withColumn(ids_col, ids_of(F.coalesce(F.col(text_col), F.lit(""))))

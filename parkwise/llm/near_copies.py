@@ -33,7 +33,7 @@ MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0
 #: Columns of a table of shingles that are multiplied at once.
 SLAB = 4096
 #: Words whose digests a worker remembers.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 
 
 class WordDigests(dict):
@@ -118,6 +118,7 @@ def sign(width: int, bands: int, rows: int) -> Callable[[Iterator[pa.RecordBatch
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
                 names=["doc_id", "n_shingles", "set_key", "bands"],
             )
+        pa.default_memory_pool().release_unused()  # workers live on
 
     return run
 

@@ -174,6 +174,7 @@ def judge_batches(model: QualityModel, least: float, filtered: bool) -> Callable
                         names=["doc_id", "content_score", "page_score", "score", "kept"],
                     )
         word_columns.cache_clear()  # workers live on
+        pa.default_memory_pool().release_unused()
 
     return run
 
