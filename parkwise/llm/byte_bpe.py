@@ -12,12 +12,12 @@ is tried once, so the time is linear in the piece's length.
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
-from functools import lru_cache
+import gc
+from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +61,19 @@ def last_parts(tokens: tuple[bytes, ...]) -> list[list[int]]:
     return parts
 
 
+class Remembered(dict):
+    """Results of a function by its argument; forgets all when REMEMBERED are held."""
+
+    def __init__(self, work: Callable):
+        self.work = work
+
+    def __missing__(self, key):
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[key] = found = self.work(key)
+        return found
+
+
 class Encoder:
     """Ids of a text's tokens, equal to merging the bytes of each piece by rank."""
 
@@ -68,13 +81,14 @@ class Encoder:
         self.ranks = {token: i for i, token in enumerate(tokens)}
         self.tokens, self.splits = tokens, parts
         self.split = regex.compile(pattern).findall
-        self.fits = lru_cache(REMEMBERED)(self._fits)
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.fits, self.pieces = Remembered(self.fit), Remembered(self.piece)
         # A token that its own bytes don't merge to stands only for a whole piece.
-        self.usable = {t: i for i, (t, split) in enumerate(zip(tokens, parts)) if len(split) <= 2}
+        usable = {t: i for i, (t, split) in enumerate(zip(tokens, parts)) if len(split) <= 2}
+        self.shorter = [next((usable[t[:n]] for n in range(len(t) - 1, 0, -1) if t[:n] in usable), None) for t in tokens]
+        self.sizes, self.most = [len(t) for t in tokens], max(map(len, usable))
         self.automaton = ahocorasick.Automaton()
-        for token, i in self.usable.items():
-            self.automaton.add_word(token.decode("latin-1"), (i, len(token)))
+        for token, i in usable.items():
+            self.automaton.add_word(token.decode("latin-1"), i)
         self.automaton.make_automaton()
 
     def edge(self, token: int, side: int) -> list[int]:
@@ -84,13 +98,13 @@ class Encoder:
             parts.append(self.splits[parts[-1]][side])
         return parts[::-1]
 
-    def _fits(self, left: int, right: int) -> bool:
+    def fit(self, pair: tuple[int, int]) -> bool:
         """Whether no merge crosses the border between two tokens.
 
         Follow the parts on both sides of the border in the order of their merges; a
         crossing one would have to come before the next merge on either side.
         """
-        a, b, i, j, last = self.edge(left, 1), self.edge(right, 0), 0, 0, len(self.ranks)
+        a, b, i, j, last = self.edge(pair[0], 1), self.edge(pair[1], 0), 0, 0, len(self.ranks)
         while True:
             next_a, next_b = a[i + 1] if i + 1 < len(a) else last, b[j + 1] if j + 1 < len(b) else last
             across = self.ranks.get(self.tokens[a[i]] + self.tokens[b[j]], last)
@@ -103,53 +117,39 @@ class Encoder:
             else:
                 j += 1
 
-    def piece(self, data: bytes) -> tuple[int, ...]:
+    def piece(self, piece: str) -> list[int]:
+        data = piece.encode()
         if data in self.ranks:
-            return (self.ranks[data],)
-        text = data.decode("latin-1")
-        # Mostly the longest tokens fit as they come.
-        greedy = [found for _, found in self.automaton.iter_long(text)]
-        ids = [i for i, _ in greedy]
-        if sum(size for _, size in greedy) == len(data) and all(map(self.fits, ids, ids[1:])):
-            return tuple(ids)
-        longest = [0] * len(data)
-        for end, (_, size) in self.automaton.iter(text):
-            # Of the tokens that start at a place, the last to end is the longest.
-            longest[end - size + 1] = size
-        ids = []
-        starts: list[int] = []
-        dead: set[int] = set()
-        at, size = 0, longest[0]
-        while at < len(data):
-            while size:
-                token = self.usable.get(data[at : at + size])
-                if token is not None and at + size not in dead and (not ids or self.fits(ids[-1], token)):
-                    break
-                size -= 1
-            if size:
-                ids.append(token)
-                starts.append(at)
-                at += size
-                size = longest[at] if at < len(data) else 0
-            else:
+            return [self.ranks[data]]
+        text, find, most, fits, sizes = data.decode("latin-1"), self.automaton.iter_long, self.most, self.fits, self.sizes
+        ids = [token for _, token in find(text)]
+        # Longest tokens up to the first two that don't fit.
+        good = next((i for i, pair in enumerate(pairwise(ids), 1) if not fits[pair]), None)
+        if good is None:
+            return ids
+        token = ids[good]
+        del ids[good:]
+        at, dead = sum(sizes[i] for i in ids), set()
+        while True:
+            last = ids[-1] if ids else None
+            while token is not None and (at + sizes[token] in dead or last is not None and not fits[last, token]):
+                token = self.shorter[token]
+            if token is None:
                 # No token goes on from here: take back the last one and try a shorter.
                 dead.add(at)
                 ids.pop()
-                size, at = at - starts[-1] - 1, starts.pop()
-        return tuple(ids)
-
-    def encode(self, text: str) -> list[int]:
-        pieces, ids = self.pieces, []
-        for piece in self.split(text):
-            found = pieces.get(piece)
-            if found is None:
-                found = self.piece(piece.encode())
-                if len(pieces) >= REMEMBERED:
-                    pieces.clear()
-                if len(piece) < 100:
-                    pieces[piece] = found
-            ids += found
-        return ids
+                at -= sizes[last]
+                token = self.shorter[last]
+                continue
+            ids.append(token)
+            at += sizes[token]
+            if at == len(text):
+                return ids
+            # There is a longest token at every place, since every byte is one.
+            token = next(find(text[at : at + most]))[1]
+
+    def encode(self, text: str) -> Iterator[int]:
+        return chain.from_iterable(map(self.pieces.__getitem__, self.split(text)))
 
 
 def encode(docs: DataFrame, tokens: tuple[bytes, ...], text_col: str = "text", ids_col: str = "ids", pattern: str = PATTERN) -> DataFrame:
@@ -161,14 +161,16 @@ def encode(docs: DataFrame, tokens: tuple[bytes, ...], text_col: str = "text", i
     """
     shared = docs.sparkSession.sparkContext.broadcast((tokens, last_parts(tokens)))
 
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def ids_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(*shared.value, pattern)  # goes with the task, and all it remembers
+    @F.arrow_udf(ArrayType(IntegerType()))
+    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = Encoder(*shared.value, pattern)
         for texts in batches:
             for start in range(0, len(texts), AT_ONCE):
-                yield pd.Series([np.array(encoder.encode(x), dtype=np.int32) for x in texts.iloc[start : start + AT_ONCE]], dtype=object)
-            pa.default_memory_pool().release_unused()
-        encoder.fits = None  # refers to the encoder and would keep it
+                ids = [np.fromiter(encoder.encode(text.as_py()), np.int32) for text in texts[start : start + AT_ONCE]]
+                yield pa.array(ids, pa.list_(pa.int32()))
+        del encoder
+        gc.collect()  # workers live on, and the encoder refers to itself
+        pa.default_memory_pool().release_unused()
 
     return docs.withColumn(ids_col, ids_of(F.coalesce(F.col(text_col), F.lit(""))))
 
@@ -181,20 +183,21 @@ def decode(docs: DataFrame, tokens: tuple[bytes, ...], ids_col: str = "ids", byt
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokens)
 
-    @F.pandas_udf("binary")
-    def bytes_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def bytes_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = pa.array(shared.value, pa.large_binary())
         for arrays in batches:
             for start in range(0, len(arrays), AT_ONCE):
-                yield pd.Series([None if ids is None else joined(vocabulary, ids) for ids in arrays.iloc[start : start + AT_ONCE]], dtype=object)
+                found = (ids.values for ids in arrays[start : start + AT_ONCE])
+                yield pa.array([None if ids is None else joined(vocabulary, ids) for ids in found], pa.binary())
 
     return docs.withColumn(bytes_col, bytes_of(F.col(ids_col)))
 
 
-def joined(vocabulary: pa.Array, ids: np.ndarray) -> bytes:
+def joined(vocabulary: pa.Array, ids: pa.Array) -> bytes:
     """The tokens' bytes, one after the other, as Arrow lays them out."""
     if not len(ids):
         return b""
-    taken = vocabulary.take(pa.array(ids, pa.int32()))
+    taken = vocabulary.take(ids)
     offsets = np.frombuffer(taken.buffers()[1], dtype=np.int64)[: len(taken) + 1]
     return taken.buffers()[2][int(offsets[0]) : int(offsets[-1])].to_pybytes()

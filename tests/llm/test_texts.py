@@ -40,7 +40,7 @@ def test_ids_of_hard_pieces(tokens, plain):
     texts = ["".join(rng.choice(letters, rng.integers(1, 60))) for _ in range(3000)]
     texts += ["a" * 5000, " " * 999 + "x", "!?" * 700, "".join(map(chr, range(0x3000))), "it's  I'LL\r\n\r\n x<|endoftext|>"]
     for text in texts:
-        assert encoder.encode(text) == plain.encode_ordinary(text)
+        assert [*encoder.encode(text)] == plain.encode_ordinary(text)
 
 
 def test_decode_nulls(spark, tokens):
