@@ -117,16 +117,16 @@ class Encoder:
             else:
                 j += 1
 
-    def piece(self, piece: str) -> list[int]:
+    def piece(self, piece: str) -> tuple[int, ...]:
         data = piece.encode()
         if data in self.ranks:
-            return [self.ranks[data]]
+            return (self.ranks[data],)
         text, find, most, fits, sizes = data.decode("latin-1"), self.automaton.iter_long, self.most, self.fits, self.sizes
         ids = [token for _, token in find(text)]
         # Longest tokens up to the first two that don't fit.
         good = next((i for i, pair in enumerate(pairwise(ids), 1) if not fits[pair]), None)
         if good is None:
-            return ids
+            return tuple(ids)
         token = ids[good]
         del ids[good:]
         at, dead = sum(sizes[i] for i in ids), set()
@@ -144,7 +144,7 @@ class Encoder:
             ids.append(token)
             at += sizes[token]
             if at == len(text):
-                return ids
+                return tuple(ids)
             # There is a longest token at every place, since every byte is one.
             token = next(find(text[at : at + most]))[1]
 
