@@ -322,6 +322,21 @@ def validate_silver(silver: DataFrame) -> DataFrame:
     )
 
 
+class SilverInvalid(ValueError):
+    """Raised by a strict check; `violations` holds the rows that break each broken rule."""
+
+    def __init__(self, violations: dict[str, int]):
+        self.violations = violations
+        super().__init__(f"silver rows break {len(violations)} rule(s): {violations}")
+
+
+def require_valid_silver(silver: DataFrame) -> None:
+    """Raise SilverInvalid if any row breaks a rule of `validate_silver`."""
+    broken = {r.rule: r.violations for r in validate_silver(silver).filter("not passed").collect()}
+    if broken:
+        raise SilverInvalid(broken)
+
+
 def slot_carpark_coverage(silver: DataFrame) -> DataFrame:
     """Per car park, the share of all distinct slots in which it reported."""
     per = (

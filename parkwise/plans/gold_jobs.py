@@ -101,8 +101,12 @@ def run_volatility_ranking(spark: SparkSession, lake: str) -> DataFrame:
     return profiles.volatility_ranking(_facts(spark, lake))
 
 
-def run_validate_silver(spark: SparkSession, lake: str) -> DataFrame:
-    return profiles.validate_silver(read_silver(spark, lake))
+def run_validate_silver(spark: SparkSession, lake: str, strict: bool = False) -> DataFrame:
+    """Rows that break each rule of the silver table; a strict run fails if there are any."""
+    silver = read_silver(spark, lake)
+    if strict:
+        profiles.require_valid_silver(silver)
+    return profiles.validate_silver(silver)
 
 
 def run_slot_carpark_coverage(spark: SparkSession, lake: str) -> DataFrame:

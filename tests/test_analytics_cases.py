@@ -139,3 +139,30 @@ def test_episodes_and_frozen_runs(spark):
     obs = fx.observation_dedup(silver(spark, [("A", "C", T0 + dt.timedelta(minutes=10 * i), 7, None) for i in range(20)]))
     frozen = runs.frozen_series(obs).collect()
     assert [(r.readings, r.lots_available) for r in frozen] == [(20, 7)]
+
+
+def test_strict_silver_check_names_broken_rules(spark):
+    good = silver(spark, [("A", "C", T0, 5, 10), ("A", "C", T0 + dt.timedelta(minutes=10), 12, None)])
+    profiles.require_valid_silver(good)
+    bad = silver(spark, [("A", "C", T0, -1, 10), ("B", "X", T0, -2, 10)])
+    with pytest.raises(profiles.SilverInvalid) as error:
+        profiles.require_valid_silver(good.unionByName(bad))
+    assert error.value.violations == {"lots_available_non_negative": 2, "lot_type_allowed": 1}
+
+
+def test_backtest_of_a_steady_fill_at_two_thresholds(spark):
+    """Two Mondays from 08:00 local time: 100 lots lose 10 free ones every 10 minutes."""
+    rows = []
+    for week in (0, 1):
+        start = T0 + dt.timedelta(days=7 * week)
+        rows += [("A", "C", start + dt.timedelta(minutes=10 * i), 100 - 10 * i, 100) for i in range(11)]
+    facts = fx.occupancy_facts(silver(spark, rows))
+    start = (T0 + dt.timedelta(days=7)).replace(tzinfo=None)  # the session's zone is UTC
+    for threshold, full_after in ((0.95, 100), (0.5, 50)):
+        found = {r.as_of: r for r in runs.time_to_full_backtest(facts, threshold=threshold, test_days=1).collect()}
+        assert len(found) == 11
+        at = found[start + dt.timedelta(minutes=20)]
+        full = start + dt.timedelta(minutes=full_after)
+        assert (at.status, at.projected_full_at, at.observed_full_at, at.error_minutes, at.outcome) == ("ok", full, full, 0, "both_full")
+        assert found[start].status == "no_recent_pair"
+        assert found[start + dt.timedelta(minutes=full_after)].status == "already_full"
