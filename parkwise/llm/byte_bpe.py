@@ -28,6 +28,8 @@ from pyspark.sql.types import ArrayType, IntegerType
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Entries that a worker remembers: pieces with their ids, and pairs of tokens.
 REMEMBERED = 200_000
+#: Longer pieces are not remembered, so that few of them can't fill the memory.
+LONGEST_REMEMBERED = 100
 #: Texts encoded before their ids are passed on.
 AT_ONCE = 500
 
@@ -68,6 +70,8 @@ class Remembered(dict):
         self.work = work
 
     def __missing__(self, key):
+        if len(key) > LONGEST_REMEMBERED:
+            return self.work(key)
         if len(self) >= REMEMBERED:
             self.clear()
         self[key] = found = self.work(key)
