@@ -37,11 +37,6 @@ _ORDER_NAMES = [name for name, _ in _ORDER_SPEC]
 ALL_PAYLOAD = _ORDER_NAMES
 
 
-def _sort_col(name: str, how: str) -> Column:
-    c = F.col(name)
-    return {"desc": c.desc(), "asc": c.asc(), "desc_nulls_last": c.desc_nulls_last(), "asc_nulls_last": c.asc_nulls_last()}[how]
-
-
 def _asc_nulls_last(c: str):
     return lambda: [F.col(c).isNull(), F.col(c)]
 
