@@ -8,8 +8,8 @@ shingle never offers the same rank twice. Once every place holds less than j, th
 offers of rank j and later can't win, and the rest is skipped.
 
 Signatures are cut into bands. Documents with equal sets are one from there on.
-Each document is tied to the first document of every band it agrees with at least
-twice, which gathers all that may be near copies in groups. In a group the full
+Documents that agree in a band are tied to the first of them, so any two that agree
+once are in one group, whichever document is first. In a group the full
 shingle sets decide: blocks of documents are compared at once by multiplying their
 tables of shingles, and only as many links leave a task as hold its documents
 together, never all pairs.
@@ -191,7 +191,7 @@ def near_copies(
     kept (true for that document).
 
     Groups of more than `compared` candidates are compared in parts of that size. A
-    pair at the limit of 75 per cent is missed with a chance of 5 in a million
+    pair at the limit of 75 per cent is missed with a chance of 1 in 4 million
     with the given bands. A text that is null or has no words is linked with
     nothing. Ids are whole numbers. Rows that repeat an id and its set give one
     row, and rows with the same id and other texts share their group. Rows with a
@@ -209,7 +209,7 @@ def near_copies(
     alone = linked.join(equal.filter("doc_id != first").select("doc_id"), "doc_id", "left_anti")
     banded = alone.select("doc_id", F.posexplode("bands").alias("band", "key"))
     heads = banded.groupBy("band", "key").agg(F.min("doc_id").alias("head"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    met = banded.join(heads, ["band", "key"]).filter("doc_id != head").groupBy("doc_id", "head").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    met = banded.join(heads, ["band", "key"]).filter("doc_id != head")
     groups = components(met.select(F.col("doc_id").alias("u"), F.col("head").alias("v"))).toDF("doc_id", "group")
 
     # Deal each group out in parts, and let every two parts meet in a task.

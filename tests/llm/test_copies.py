@@ -5,9 +5,10 @@ from collections import defaultdict
 import pytest
 from parkwise.llm.components import components
 from parkwise.llm.exact_copies import exact_copies
-from parkwise.llm.near_copies import near_copies, scramble, signature
+from parkwise.llm.near_copies import near_copies, scramble, sign, signature
 
 import numpy as np
+import pyarrow as pa
 
 
 def exact_by_hand(rows):
@@ -73,6 +74,23 @@ def test_chain_of_near_copies_is_one_group(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_near_copies_whose_buckets_begin_with_others(spark):
+    """Two near copies among texts of shared passages, each of which heads one bucket at most."""
+    rng = np.random.default_rng(1)
+    words = [f"w{i}" for i in range(120)]
+    pair = [" ".join(words), " ".join([*words[:-16], *(f"x{i}" for i in range(16))])]
+    passages = [" ".join(words[i : i + 12]) for i in range(0, 120, 8)]
+    others = [" ".join([*rng.choice(passages, 8, replace=False), f"o{i}"]) for i in range(3000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(3002)), pa.array([t.encode() for t in [*pair, *others]])], names=["doc_id", "body"])
+    bands = np.array(next(sign(5, 40, 4)(iter([batch]))).column("bands").to_pylist())
+    met = (bands[2:] == bands[0]) | (bands[2:] == bands[1])
+    chosen = [np.flatnonzero(met[:, band] & (met.sum(axis=1) == 1))[0] for band in np.flatnonzero(bands[0] == bands[1])]
+    texts = [*(others[i] for i in chosen), *pair]
+    rows = list(enumerate(texts))
+    found = near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in found} == near_by_hand(rows)
+
+
 def test_null_ids(spark):
     rows = [(None, "a b c d e f"), (1, "a b c d e f"), (2, "A b c d e f")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
