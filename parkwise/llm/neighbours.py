@@ -67,6 +67,7 @@ def search(k: int, directions: int, certainty: float, seed: int) -> Callable[[pd
             spread = np.random.default_rng(seed).standard_normal((vectors.shape[1], directions))
             points = units @ spread
             leaves = kd_leaves(points)
+            distinct, of = np.unique(ids, return_inverse=True)
             low, high = (np.stack([f(points[rows], axis=0) for rows in leaves]) for f in (np.min, np.max))
             for query_id, query in zip(queries["vec_id"], queries["vector"]):
                 unit = query / np.linalg.norm(query)
@@ -74,20 +75,24 @@ def search(k: int, directions: int, certainty: float, seed: int) -> Callable[[pd
                 gaps = (np.maximum(0, np.maximum(low - at, at - high)) ** 2).sum(axis=1)
                 order = np.argsort(gaps)
                 rows, scores, seen, step = np.empty(0, np.int64), np.empty(0), 0, 4
+                top = np.full(max(k, len(distinct)), -np.inf)  # best score of each id
                 while seen < len(order):
                     new = np.concatenate([leaves[i] for i in order[seen : seen + step]])
                     new = new[ids[new] != query_id]
-                    rows, scores = np.concatenate([rows, new]), np.concatenate([scores, units[new] @ unit])
+                    new_scores = units[new] @ unit
+                    np.maximum.at(top, of[new], new_scores)
+                    rows, scores = np.concatenate([rows, new]), np.concatenate([scores, new_scores])
                     seen, step = seen + step, step * 2
-                    if len(rows) >= k:
-                        worst = np.partition(scores, -k)[-k]
+                    worst = np.partition(top, -k)[-k]
+                    if worst > -np.inf:
                         keep = scores >= worst - NEAR_TIE
                         rows, scores = rows[keep], scores[keep]
                         # The squared distance of two unit vectors is 2 - 2 * cosine.
                         if seen < len(order) and gaps[order[seen]] > limit * max(0.0, 2 - 2 * worst) + NEAR_TIE:
                             break
                 exact = cosines(vectors[rows], query)
-                best = np.lexsort((ids[rows], -exact))[:k]
+                best = np.lexsort((ids[rows], -exact))
+                best = best[np.sort(np.unique(ids[rows][best], return_index=True)[1])[:k]]
                 found.append((np.full(len(best), query_id), ids[rows][best], exact[best]))
         columns = [np.concatenate(x) for x in zip(*found)] or [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
         return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns)))

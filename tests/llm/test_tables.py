@@ -77,6 +77,13 @@ def test_odd_vectors(spark):
     assert nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("times", [5, 500])
+def test_repeated_near_vector_takes_one_place(spark, times):
+    rows = [(0, [1.0, 0.0]), *[(1, [1.0, 0.0])] * times, *((i, [1.0, i / 10]) for i in range(2, 40))]
+    found = nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 0).collect()
+    assert sorted((r.rank, r.vec_id) for r in found) == [(i, i) for i in range(1, 6)]
+
+
 def test_chi_square_quantile():
     drawn = (np.random.default_rng(0).standard_normal((200_000, 8)) ** 2).sum(axis=1)
     assert (drawn < chi_square_quantile(0.95, 8)).mean() == pytest.approx(0.95, abs=0.003)
