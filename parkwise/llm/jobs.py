@@ -13,9 +13,11 @@ from parkwise.llm.exact_copies import exact_copies
 from parkwise.llm.licences import find_notices
 from parkwise.llm.near_copies import near_copies
 from parkwise.llm.neighbours import nearest_neighbours
+from parkwise.llm.personal_data import find_personal_data, span_report
 from parkwise.llm.quality import judge_quality, train_quality
 from parkwise.llm.shards import assign_shards
 from parkwise.llm.source_mix import mix_sources
+from parkwise.llm.tokenizer_pairs import align_tokenizers, read_tokenizers
 from parkwise.llm.url_rules import Rule, judge_urls
 
 URL_RULES = (
@@ -109,3 +111,13 @@ def run_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def run_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies of each document."""
     return near_copies(read(spark, folder, "documents"))
+
+
+def run_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document."""
+    return align_tokenizers(read(spark, folder, "documents"), read_tokenizers(os.environ["TOKENIZER_DIR"]))
+
+
+def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document names addresses, numbers and cards of people."""
+    return span_report(find_personal_data(read(spark, folder, "documents")))
