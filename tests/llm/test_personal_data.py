@@ -65,8 +65,8 @@ def test_discovered_values_lead_to_further_patterns(spark):
 
 
 def test_report(spark, docs, rows, no_docs):
-    texts = [(1, "Mail a.b@c.example or call +1 (425) 555-0100."), (2, None), (3, "10.0.0.1 4111 1111 1111 1111")]  # made up
+    texts = [(1, "Mail a.b@c.example or call +1 (425) 555-0100."), (2, None), (3, "10.0.0.1, 4111 1111 1111 1111")]  # made up
     one, two, three = span_report(find_personal_data(spark.createDataFrame(texts, "doc_id long, text string"))).orderBy("doc_id").collect()
     assert one.spans == "email:5:18,phone:27:44" and (one.n_email, one.n_ip, one.n_card, one.n_phone) == (1, 0, 0, 1)
-    assert two.spans == "" and three.spans == "ip:0:8,card:9:28"
+    assert two.spans == "" and three.spans == "ip:0:8,card:10:29"
     assert find_personal_data(docs).count() == len(rows) and find_personal_data(no_docs).count() == 0
