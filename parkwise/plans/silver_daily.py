@@ -10,15 +10,13 @@ Validation always runs as its own action before the output is touched.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parkwise.functions.materialize import materialize
-from parkwise.session import use_micros_timestamps
 from parkwise.operators import silver, validation
+from parkwise.session import exists, use_micros_timestamps
 from parkwise.sources import lake
 from parkwise.sources.tables import SILVER_COLUMNS, SILVER_DDL
 
@@ -43,9 +41,8 @@ def parsed_files(bronze: DataFrame, days: list[dt.date] | None = None, materiali
     checkpointed (raw bodies dropped), since the location and housing sides of
     the build, the validation gate and the writer all read it."""
     if days is not None:
-        # Conditions on the key's start reach the scan; those on parsed columns don't.
-        starts = [F.col("object_key").startswith(lake.day_prefix(source, day)) for source in lake.SOURCES for day in days]
-        bronze = bronze.where(reduce(or_, starts, F.lit(False)))
+        # Conditions on the key itself reach the scan; those on parsed columns don't.
+        bronze = bronze.where(lake.between_days(F.col("object_key"), min(days), max(days)) if days else F.lit(False))
     files = lake.current_files(bronze)
     if days is not None:
         files = files.where(F.col("folder_day").isin(days) & F.col("hour").between(0, 23))
@@ -101,6 +98,22 @@ def day_dir(silver_root: str, run_day: dt.date) -> str:
     return f"{silver_root.rstrip('/')}/year={run_day:%Y}/month={run_day:%m}/day={run_day:%d}"
 
 
+#: Tasks that write one day, and about how many write all days of a build.
+DAY_WRITERS, WRITERS = 24, 960
+
+
+def in_day_parts(rows: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Spread rows over tasks so that the parts of a day follow each other in time.
+
+    A part holds one or more hour folders of a day. Files are numbered by the task that
+    writes them, so a day's files, read by name, are in order.
+    """
+    each = max(1, min(DAY_WRITERS, WRITERS // max(1, len(days))))
+    day = F.pmod(F.datediff("folder_day", F.lit(min(days, default=None)).cast("date")), F.lit(max(1, len(days))))
+    part = day * each + F.floor(F.col("hour") * each / 24)
+    return rows.repartitionById(max(1, len(days)) * each, F.coalesce(part, F.lit(0)).cast("int"))
+
+
 def write_days(rows: DataFrame, silver_root: str, days: list[dt.date], present: set | None = None) -> None:
     """Replace the given days under silver_root with `rows` (which carry
     folder_day and the ordering columns). Days without rows are replaced by an
@@ -109,9 +122,9 @@ def write_days(rows: DataFrame, silver_root: str, days: list[dt.date], present:
     spark = rows.sparkSession
     use_micros_timestamps(spark)
     ordered = (
-        _with_day_folders(rows, "folder_day")
-        .repartition("year", "month", "day")
-        .sortWithinPartitions("hour_folder", "snapshot_timestamp", "source_filepath", "position")
+        _with_day_folders(in_day_parts(rows, days), "folder_day")
+        # Without the folders first, the writer would sort by them once more and lose the rest.
+        .sortWithinPartitions("year", "month", "day", "hour_folder", "snapshot_timestamp", "source_filepath", "position")
         .select(*SILVER_COLUMNS, "year", "month", "day")
     )
     (
@@ -124,7 +137,8 @@ def write_days(rows: DataFrame, silver_root: str, days: list[dt.date], present:
     if present is None:
         present = {r[0] for r in rows.select("folder_day").distinct().collect()}
     for day in days:
-        if day not in present:
+        # A range of days leaves those that were never built without a folder.
+        if day not in present and (len(days) == 1 or exists(spark, day_dir(silver_root, day))):
             empty = spark.createDataFrame([], SILVER_DDL)
             empty.coalesce(1).write.mode("overwrite").option("compression", "zstd").parquet(day_dir(silver_root, day))
 
@@ -167,35 +181,56 @@ def build_day_quarantine(
     return rows.select(*SILVER_COLUMNS), rejects, report
 
 
+def failures_by_day(files: DataFrame) -> dict[dt.date, dict[str, list[str]]]:
+    """For each day with invalid files: their keys with what is wrong in each."""
+    failed: dict[dt.date, dict[str, list[str]]] = {}
+    for row in rejected_files(files).orderBy("folder_day", "object_key").collect():
+        failed.setdefault(row["folder_day"], {})[row["object_key"]] = list(row["errors"])
+    return failed
+
+
 def build_range(
     bronze: DataFrame, first_day: dt.date, last_day: dt.date, ingestion: dt.datetime, silver_root: str | None = None
-) -> tuple[DataFrame, dict[dt.date, list[str]]]:
+) -> tuple[DataFrame, dict[dt.date, dict[str, list[str]]]]:
     """Backfill: every day in the range judged on its own, in one plan.
 
-    Returns the successful days' rows (with run_day) and, for failed days, the
-    keys of their invalid files. Failed days are not written.
+    Returns the successful days' rows (with run_day) and, for failed days, the keys of
+    their invalid files with the errors in each. Failed days are not written.
     """
     span = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
     files = parsed_files(bronze, span)
-    bad = files.where(~F.col("accepted")).groupBy("folder_day").agg(F.sort_array(F.collect_list("object_key")).alias("keys"))
-    failed = {r[0]: list(r[1]) for r in bad.collect()}
-    ok_days = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
-    ok_days = [d for d in ok_days if d not in failed]
-    good = files.where(F.col("folder_day").isin(ok_days)) if ok_days else files.where(F.lit(False))
+    failed = failures_by_day(files)
+    good = files.where(~F.col("folder_day").isin([*failed])) if failed else files
     rows = day_rows(good, _lit_ts(ingestion))
+    ok_days = [day for day in span if day not in failed]
     if silver_root is not None and ok_days:
         write_days(rows, silver_root, ok_days, days_with_rows(good))
     return rows.select(F.col("folder_day").alias("run_day"), *SILVER_COLUMNS), failed
 
 
-def rebuild_days(bronze: DataFrame, days: list[dt.date], ingestion: dt.datetime, silver_root: str) -> dict[dt.date, list[str]]:
+def rebuild_days(bronze: DataFrame, days: list[dt.date], ingestion: dt.datetime, silver_root: str) -> dict[dt.date, dict[str, list[str]]]:
     """Strictly rebuild each given day from `bronze` (all versions of those
     days). A day that fails validation is replaced by zero rows until a later
-    version makes it valid. Returns the invalid file keys of failed days."""
+    version makes it valid. Returns the invalid files of failed days with their errors."""
     files = parsed_files(bronze, days)
-    bad = files.where(~F.col("accepted")).groupBy("folder_day").agg(F.sort_array(F.collect_list("object_key")).alias("keys"))
-    failed = {r[0]: list(r[1]) for r in bad.collect()}
-    ok_days = [d for d in days if d not in failed]
-    good = files.where(F.col("folder_day").isin(ok_days)) if ok_days else files.where(F.lit(False))
+    failed = failures_by_day(files)
+    good = files.where(~F.col("folder_day").isin([*failed])) if failed else files
     write_days(day_rows(good, _lit_ts(ingestion)), silver_root, days, days_with_rows(good))
     return failed
+
+
+FAILURES_DDL = "run_day date, object_key string, errors array<string>"
+
+
+def write_failures(spark: SparkSession, failed: dict[dt.date, dict[str, list[str]]], folder: str) -> None:
+    """Store which days failed and why: run_day, object_key, errors."""
+    rows = [(day, key, errors) for day, files in failed.items() for key, errors in files.items()]
+    spark.createDataFrame(rows, FAILURES_DDL).coalesce(1).write.mode("overwrite").parquet(folder)
+
+
+def read_days(spark: SparkSession, silver_root: str) -> DataFrame:
+    """All stored days with run_day, the day of the folder that holds a row; none if nothing is stored."""
+    if not exists(spark, silver_root):
+        return spark.createDataFrame([], "run_day date, " + SILVER_DDL)
+    written = spark.read.schema(SILVER_DDL + ", year int, month int, day int").parquet(silver_root)
+    return written.select(F.make_date("year", "month", "day").alias("run_day"), *SILVER_COLUMNS)

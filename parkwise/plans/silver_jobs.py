@@ -46,8 +46,8 @@ def run_bronze_scan(spark: SparkSession, folder: str, prefix: str = lake.BRONZE_
 
 def run_daily_partition_select(spark: SparkSession, folder: str, trigger: str | None = None) -> DataFrame:
     run_day = daily.previous_day(trigger) if trigger else _first_day(spark, folder)
-    files = lake.current_files(read_bronze_objects(spark, folder))
-    chosen = files.where((F.col("folder_day") == F.lit(run_day)) & F.col("hour").between(0, 23))
+    bronze = read_bronze_objects(spark, folder).where(lake.between_days(F.col("object_key"), run_day, run_day))
+    chosen = lake.current_files(bronze).where((F.col("folder_day") == F.lit(run_day)) & F.col("hour").between(0, 23))
     return chosen.select("object_key", F.lit(run_day).alias("run_day"), "source", F.col("hour").cast("int").alias("hour"))
 
 
@@ -146,9 +146,8 @@ def run_hourly_union(spark: SparkSession, folder: str, run_day: dt.date | None =
     return rows.select(F.col("hour").cast("int").alias("hour"), *SILVER_COLUMNS)
 
 
-def run_run_counts(spark: SparkSession, folder: str, ingestion: dt.datetime = FIXED_INGESTION) -> DataFrame:
-    parsed = _parsed(spark, folder)
-    return audit.run_counts(parsed, silver.silver_rows(parsed, daily._lit_ts(ingestion)))
+def run_run_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return audit.run_counts(_parsed(spark, folder))
 
 
 def run_silver_daily(
@@ -172,9 +171,8 @@ def run_silver_daily_quarantine(
     run_day = run_day or _first_day(spark, folder)
     ingestion = ingestion or daily.default_ingestion(run_day)
     out = scratch_dir(spark, "silver_quarantine")
-    daily.build_day_quarantine(
-        read_bronze_objects(spark, folder), run_day, ingestion, f"{out}/silver", f"{out}/rejects"
-    )
+    _, _, counts = daily.build_day_quarantine(read_bronze_objects(spark, folder), run_day, ingestion, f"{out}/silver", f"{out}/rejects")
+    spark.createDataFrame([(run_day, *counts.values())], "run_day date, accepted_files long, rejected_files long").write.parquet(f"{out}/counts")
     return daily.read_day(spark, f"{out}/silver", run_day)
 
 
@@ -188,10 +186,9 @@ def run_silver_backfill(
     first_day = first_day or days[0]
     last_day = last_day or days[-1]
     out = scratch_dir(spark, "silver_backfill")
-    daily.build_range(read_bronze_objects(spark, folder), first_day, last_day, ingestion, out)
-    written = spark.read.parquet(out)
-    run_day = F.make_date(F.col("year"), F.col("month"), F.col("day"))
-    return written.select(run_day.alias("run_day"), *SILVER_COLUMNS)
+    _, failed = daily.build_range(read_bronze_objects(spark, folder), first_day, last_day, ingestion, f"{out}/silver")
+    daily.write_failures(spark, failed, f"{out}/failures")
+    return daily.read_days(spark, f"{out}/silver")
 
 
 def run_location_quality_report(spark: SparkSession, folder: str) -> DataFrame:

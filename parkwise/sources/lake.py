@@ -8,6 +8,8 @@ object; the current content of a key is its latest row. Keys follow
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,15 @@ def day_prefix(source: str, day: dt.date) -> str:
     return f"{BRONZE_PREFIX}source={source}/year={day:%Y}/month={day:%m}/day={day:%d}/"
 
 
+def between_days(key: Column, first: dt.date, last: dt.date) -> Column:
+    """Whether a key lies in one of the feeds' day folders from `first` to `last`.
+
+    One range of keys for each feed, however many days there are; it reaches the scan.
+    """
+    after = last + dt.timedelta(days=1)
+    return reduce(or_, [(key >= day_prefix(source, first)) & (key < day_prefix(source, after)) for source in SOURCES])
+
+
 def is_placeholder(key: Column) -> Column:
     return key.endswith("/")
 
