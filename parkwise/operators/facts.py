@@ -78,6 +78,44 @@ def observation_dedup(silver: DataFrame, payload: Sequence[str] = ALL_PAYLOAD) -
     return agg.select(*KEY, *[F.col("_best")[c].alias(c) for c in needed], "duplicates")
 
 
+def series_days(obs: DataFrame, day: str) -> DataFrame:
+    """Per series and day: its last reported total, its most free lots, and how many
+    readings have no total of their own."""
+    total, ts = F.col("total_lots"), F.col("snapshot_timestamp")
+    return obs.groupBy(*SERIES, day).agg(
+        F.max_by(total, F.when(total.isNotNull(), ts)).alias("last_total"),
+        F.max("lots_available").alias("most_free"),
+        F.count_if(total.isNull()).alias("unreported"),
+    )
+
+
+def carried_over(days: DataFrame, day: str) -> DataFrame:
+    """What each day of a series takes from the others: the total last reported before
+    it, and the most free lots of the whole series."""
+    before = Window.partitionBy(*SERIES).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    return days.withColumns(
+        {
+            "total_before": F.last("last_total", ignorenulls=True).over(before),
+            "observed": F.max("most_free").over(Window.partitionBy(*SERIES)),
+        }
+    )
+
+
+def fill_capacity(obs: DataFrame, carried: DataFrame, day: str) -> DataFrame:
+    """Add capacity and capacity_source to observations, given what their days take over."""
+    total = F.col("total_lots")
+    earlier = Window.partitionBy(*SERIES, day).orderBy("snapshot_timestamp").rowsBetween(Window.unboundedPreceding, -1)
+    work = obs.withColumn("_in_day", F.last(total, ignorenulls=True).over(earlier))
+    out = work.join(carried.select(*SERIES, day, "total_before", "observed"), [*SERIES, day], "left")
+    known = F.coalesce("_in_day", "total_before")
+    return out.withColumns(
+        {
+            "capacity": F.coalesce(total, known, F.col("observed")).cast("int"),
+            "capacity_source": F.when(total.isNotNull(), "reported").when(known.isNotNull(), "carried").otherwise("observed"),
+        }
+    ).drop("_in_day", "total_before", "observed")
+
+
 def derive_capacity(obs: DataFrame) -> DataFrame:
     """Add capacity and capacity_source to deduplicated observations.
 
@@ -88,34 +126,8 @@ def derive_capacity(obs: DataFrame) -> DataFrame:
     windowed per series, carries the last report and the series maximum across
     days, so no task ever holds a whole series.
     """
-    obs = materialize(obs)
-    ts = F.col("snapshot_timestamp")
-    total = F.col("total_lots")
-    work = obs.withColumn("_day", F.floor(F.unix_micros(ts) / F.lit(tc.US_PER_DAY)))
-    w_in = Window.partitionBy(*SERIES, "_day").orderBy("snapshot_timestamp").rowsBetween(Window.unboundedPreceding, -1)
-    work = work.withColumn("_in_day", F.last(total, ignorenulls=True).over(w_in))
-    per_day = obs.groupBy(*SERIES, F.floor(F.unix_micros(ts) / F.lit(tc.US_PER_DAY)).alias("_day")).agg(
-        F.max_by(total, F.when(total.isNotNull(), ts)).alias("_day_last"),
-        F.max("lots_available").alias("_day_max"),
-    )
-    w_prev_days = Window.partitionBy(*SERIES).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    w_series = Window.partitionBy(*SERIES)
-    carry = per_day.select(
-        *SERIES,
-        "_day",
-        F.last("_day_last", ignorenulls=True).over(w_prev_days).alias("_from_days"),
-        F.max("_day_max").over(w_series).alias("_observed"),
-    )
-    out = work.join(carry, [*SERIES, "_day"], "left")
-    carried = F.coalesce(F.col("_in_day"), F.col("_from_days"))
-    return out.withColumns(
-        {
-            "capacity": F.coalesce(total, carried, F.col("_observed")).cast("int"),
-            "capacity_source": F.when(total.isNotNull(), "reported")
-            .when(carried.isNotNull(), "carried")
-            .otherwise("observed"),
-        }
-    ).drop("_day", "_in_day", "_from_days", "_observed")
+    obs = materialize(obs).withColumn("_day", tc.utc_day_number(F.col("snapshot_timestamp")))
+    return fill_capacity(obs, carried_over(series_days(obs, "_day"), "_day"), "_day").drop("_day")
 
 
 def occupancy_columns(df: DataFrame, bucket_minutes: int = 60, offset_hours: int = tc.LOCAL_OFFSET_HOURS) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from parkwise.functions.materialize import materialize
 from parkwise.operators.facts import SERIES
 
 CELL = ["weekday", "bucket_minute"]
@@ -285,9 +286,8 @@ def volatility_ranking(facts: DataFrame, min_samples: int = 2, k: int = 10) -> D
         .groupBy(*SERIES)
         .agg(F.avg("v").alias("within_cell_var"))
     )
-    metrics = series.join(cells, SERIES, "left").select(
-        *SERIES, "samples", "var_lots_available", "var_occupancy", "within_cell_var"
-    )
+    # One row per series, read by both rankings.
+    metrics = materialize(series.join(cells, SERIES, "left").select(*SERIES, "samples", "var_lots_available", "var_occupancy", "within_cell_var"))
     volatile = _top_k(metrics, "var_occupancy", False, k, "volatile")
     predictable = _top_k(metrics, "within_cell_var", True, k, "predictable")
     cols = ["ranking", "rank", *SERIES, "samples", "var_lots_available", "var_occupancy", "within_cell_var"]

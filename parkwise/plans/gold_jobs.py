@@ -2,20 +2,26 @@
 
 Each `run_*` function takes a session and the folder holding the lake's tables
 and returns the answer as a DataFrame. Facts are derived from the whole silver
-history on every call; a production deployment would read the table that
-`run_gold_facts_refresh` materialises instead.
+history on every call. To answer several questions, store the facts once, as
+`planning_tables` does, or keep them up to date with `facts_table`.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parkwise.functions.materialize import materialize
 from parkwise.operators import facts as fx
-from parkwise.operators import learning, nearby, profiles, runs
-from parkwise.plans.facts_table import refresh_facts_table
+from parkwise.operators import availability, learning, nearby, profiles, runs
+from parkwise.operators.attributes import latest_attributes
+from parkwise.plans.facts_table import read_facts, refresh_facts_table, update_facts_table
+from parkwise.plans.silver_daily import build_range, default_ingestion, read_days
+from parkwise.plans.silver_jobs import folder_days
 from parkwise.session import scratch_dir
-from parkwise.sources.tables import read_destinations, read_silver
+from parkwise.sources.tables import SILVER_COLUMNS, read_bronze_objects, read_destinations, read_silver
 
 
 def _facts(spark: SparkSession, lake: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -49,8 +55,24 @@ def run_occupancy_facts(spark: SparkSession, lake: str) -> DataFrame:
 
 def run_gold_facts_refresh(spark: SparkSession, lake: str) -> DataFrame:
     out = scratch_dir(spark, "gold_facts")
-    refresh_facts_table(_facts(spark, lake), out)
-    return spark.read.parquet(out).select(*fx.FACT_COLUMNS, "duplicates")
+    report = refresh_facts_table(_facts(spark, lake, ("ingestion_timestamp",)), f"{out}/facts")
+    spark.createDataFrame([(report["duplicates_removed"],)], "duplicates_removed long").write.parquet(f"{out}/report")
+    return read_facts(spark, f"{out}/facts").select(*fx.FACT_COLUMNS, "duplicates")
+
+
+def run_gold_daily_update(spark: SparkSession, lake: str) -> DataFrame:
+    """Store the facts of the silver history, build all days of the stored snapshots, and merge them."""
+    history, bronze, out = read_silver(spark, lake), read_bronze_objects(spark, lake), scratch_dir(spark, "gold_update")
+    refresh_facts_table(_facts(spark, lake, ("ingestion_timestamp",)), f"{out}/facts")
+    days = folder_days(spark, lake)
+    last = history.agg(F.max("ingestion_timestamp")).first()[0]
+    if days:
+        run_time = default_ingestion(days[-1])
+        if last is not None:
+            run_time = max(run_time, last.astimezone(dt.timezone.utc) + dt.timedelta(hours=1))
+        build_range(bronze, days[0], days[-1], run_time, f"{out}/silver")
+    new = read_days(spark, f"{out}/silver").select(*SILVER_COLUMNS)
+    return update_facts_table(read_facts(spark, f"{out}/facts"), new, f"{out}/facts")
 
 
 def run_weekly_profile(spark: SparkSession, lake: str) -> DataFrame:
@@ -127,38 +149,8 @@ def run_approx_area_occupancy_quantiles(spark: SparkSession, lake: str) -> DataF
 
 def run_carpark_latest_attributes(spark: SparkSession, lake: str) -> DataFrame:
     silver = read_silver(spark, lake)
-    per = silver.groupBy("carpark_id").agg(
-        F.max("snapshot_timestamp").alias("last_seen"), F.array_sort(F.collect_set("lot_type")).alias("lot_types")
-    )
-    at_last = silver.join(per.select("carpark_id", "last_seen"), "carpark_id").where(
-        F.col("snapshot_timestamp") == F.col("last_seen")
-    )
-    attrs = at_last.groupBy("carpark_id").agg(
-        F.min(
-            F.struct(
-                F.col("agency").isNull().alias("a0"),
-                F.col("agency"),
-                F.col("area").isNull().alias("r0"),
-                F.col("area"),
-                F.col("development").isNull().alias("d0"),
-                F.col("development"),
-            )
-        ).alias("_a"),
-        (F.count_distinct("development") + F.max(F.col("development").isNull().cast("int"))).alias("zones"),
-    )
-    locs = nearby.carpark_locations(silver)
-    out = per.join(attrs, "carpark_id").join(locs, "carpark_id", "left")
-    return out.select(
-        "carpark_id",
-        "last_seen",
-        F.col("_a.agency").alias("agency"),
-        F.col("_a.area").alias("area"),
-        F.col("_a.development").alias("development"),
-        F.col("zones").cast("long").alias("zones"),
-        "latitude",
-        "longitude",
-        "lot_types",
-    )
+    sites = latest_attributes(silver).join(nearby.carpark_locations(silver), "carpark_id", "left")
+    return sites.select("carpark_id", "last_seen", "agency", "area", "development", "zones", "latitude", "longitude", "lot_types")
 
 
 def run_full_episodes(spark: SparkSession, lake: str) -> DataFrame:
@@ -194,8 +186,6 @@ def run_time_to_full(spark: SparkSession, lake: str, as_of: str | None = None) -
 def _locations(spark: SparkSession, lake: str) -> DataFrame:
     """Site locations, one row per car park, checkpointed because the grid
     width and the radius join both read them."""
-    from parkwise.functions.materialize import materialize
-
     return materialize(nearby.carpark_locations(read_silver(spark, lake)))
 
 
@@ -276,3 +266,17 @@ def run_observation_upsert(spark: SparkSession, lake: str) -> DataFrame:
     table = scratch_dir(spark, "observations")
     observation_store.merge_silver_batches(spark, read_silver(spark, lake), table)
     return observation_store.read_table(spark, table)
+
+
+def run_area_free_lots(spark: SparkSession, lake: str) -> DataFrame:
+    silver = read_silver(spark, lake)
+    return availability.area_free_lots(fx.observation_dedup(silver, ["lots_available"]), latest_attributes(silver))
+
+
+def run_unusual_days(spark: SparkSession, lake: str) -> DataFrame:
+    return availability.unusual_days(_facts(spark, lake))
+
+
+def run_full_alternatives(spark: SparkSession, lake: str) -> DataFrame:
+    facts = materialize(_facts(spark, lake))
+    return availability.full_alternatives(facts, profiles.chronically_full(facts), nearby.carpark_neighbours(_locations(spark, lake)))
