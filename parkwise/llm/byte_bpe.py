@@ -12,7 +12,6 @@ is tried once, so the time is linear in the piece's length.
 from __future__ import annotations
 
 import base64
-import gc
 from collections.abc import Callable, Iterator
 from itertools import chain, pairwise
 
@@ -24,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
+from parkwise.llm.memory import give_back
+
 #: The split pattern that belongs to the vocabulary files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Entries that a worker remembers: pieces with their ids, and pairs of tokens.
@@ -173,8 +174,7 @@ def encode(docs: DataFrame, tokens: tuple[bytes, ...], text_col: str = "text", i
                 ids = [np.fromiter(encoder.encode(text.as_py()), np.int32) for text in texts[start : start + AT_ONCE]]
                 yield pa.array(ids, pa.list_(pa.int32()))
         del encoder
-        gc.collect()  # workers live on, and the encoder refers to itself
-        pa.default_memory_pool().release_unused()
+        give_back()
 
     return docs.withColumn(ids_col, ids_of(F.coalesce(F.col(text_col), F.lit(""))))
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from parkwise.functions.materialize import materialize
 from parkwise.llm.components import components
+from parkwise.llm.memory import give_back
 from parkwise.llm.sizes import if_small
 
 MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
@@ -118,7 +119,7 @@ def sign(width: int, bands: int, rows: int) -> Callable[[Iterator[pa.RecordBatch
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
                 names=["doc_id", "n_shingles", "set_key", "bands"],
             )
-        pa.default_memory_pool().release_unused()  # workers live on
+        give_back()
 
     return run
 
@@ -134,6 +135,7 @@ def shingle_sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
                 sets = [shingles(body.as_py(), width, digests).view(np.int64) for body in batch.column("body")]
                 others = [name for name in batch.schema.names if name != "body"]
                 yield pa.RecordBatch.from_arrays([*map(batch.column, others), pa.array(sets, pa.list_(pa.int64()))], names=[*others, "items"])
+        give_back()
 
     return run
 
@@ -224,7 +226,8 @@ def near_copies(
     met_parts = sets.select("doc_id", "group", "part", "items", other.alias("other")).select(
         "doc_id", "items", "group", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b")
     )
-    links = met_parts.groupBy("group", "a", "b").applyInArrow(links_in_block(percent), "u long, v long")
+    # Stored, so that no task runs this and the union-find side by side.
+    links = materialize(met_parts.groupBy("group", "a", "b").applyInArrow(links_in_block(percent), "u long, v long"))
     all_links = links.unionByName(equal.select(F.col("doc_id").alias("u"), F.col("first").alias("v")))
     found = components(all_links).withColumnRenamed("node", "doc_id")
     component = F.coalesce("component", "doc_id")

@@ -3,8 +3,8 @@
 One view is a text's content (its words and how they are written), the other what
 is known about the page (source, language, length, layout). Each view has its own
 logistic classifier. They start from labelled documents and then teach each other:
-in every round each view hands its most confident judgements of unlabelled
-documents to the other one as labels. Both are calibrated on labelled documents kept
+in every round each view judges all documents, and hands some of the judgements that it
+is most certain of to the other one as labels. Both are calibrated on labelled documents kept
 aside, and their calibrated scores are combined.
 """
 
@@ -20,6 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parkwise.llm.memory import give_back
+from parkwise.llm.near_copies import scramble
+from parkwise.session import scratch_dir
+
 #: Columns of the content view, and those of the page view for sources and languages.
 WORDS, PLACES = 512, 32
 SHAPES = bytes(97 if 97 <= c <= 122 or c > 127 else 65 if 65 <= c <= 90 else 48 if 48 <= c <= 57 else c for c in range(256))
@@ -92,35 +96,30 @@ class QualityModel:
         return tuple(1 / (1 + np.exp(-z)) for z in (*each, logit(np.stack(each, axis=1), self.joint)))
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray, rounds: int, share: float) -> QualityModel:
-    """`labels` holds 0, 1, or NaN for documents without one, in random order.
+#: A bounded set of judgements: both views of some documents, and 0 or 1 for each.
+Judged = tuple[list[np.ndarray], np.ndarray]
+
 
-    Each round a view labels the `share` of unlabelled documents of which it is most
-    certain, of either kind in the proportion that the labelled ones have.
+def co_train(views: list[np.ndarray], labels: np.ndarray, ask: Callable[[list[np.ndarray], float], list[Judged]], rounds: int) -> QualityModel:
+    """Fit both views to labelled documents (in random order) and to each other's judgements.
+
+    In each round `ask` gets the classifiers and the share of good documents, and returns
+    what each view is most certain of. The other view then learns that.
     """
-    known = np.flatnonzero(~np.isnan(labels))
-    aside, taught = known[::5], np.setdiff1d(known, known[::5])
+    aside, taught = np.arange(len(labels))[::5], np.flatnonzero(np.arange(len(labels)) % 5)
     if len(set(labels[taught])) < 2 or len(set(labels[aside])) < 2:
         raise ValueError("the labelled documents must include good and bad ones, several of each")
-    good = labels[taught].mean()
-    given = [labels.copy(), labels.copy()]  # what each view learns from
-    for y in given:
-        y[aside] = np.nan
-    free = np.isnan(labels)
+    given: list[list[Judged]] = [[], []]
 
     def learn(i: int) -> np.ndarray:
-        use = np.flatnonzero(~np.isnan(given[i]))
-        return fit(views[i][use], given[i][use], np.where(free[use], 0.5, 1.0))
+        x = np.vstack([views[i][taught], *(seen[i] for seen, _ in given[i])])
+        y = np.concatenate([labels[taught], *(judged for _, judged in given[i])])
+        return fit(x, y, np.where(np.arange(len(y)) < len(taught), 1.0, 0.5))
 
     fitted = [learn(0), learn(1)]
     for _ in range(rounds):
-        for i in (0, 1):
-            pool = np.flatnonzero(free & np.isnan(given[1 - i]))
-            order = pool[np.argsort(logit(views[i][pool], fitted[i]), kind="stable")]
-            take = int(share * free.sum())
-            low, high = round(take * (1 - good)), round(take * good)
-            given[1 - i][order[:low]] = 0
-            given[1 - i][order[max(low, len(order) - high) :]] = 1
+        for i, judged in enumerate(ask(fitted, labels[taught].mean())):
+            given[1 - i].append(judged)
         fitted = [learn(0), learn(1)]
     y, even = labels[aside], np.ones(len(aside))
     scores = [logit(x[aside], w)[:, None] for x, w in zip(views, fitted)]
@@ -135,29 +134,103 @@ def views_of(batch: pa.RecordBatch, text: str, source: str, lang: str) -> list[n
     return [np.array([content_view(b) for b in bodies]).reshape(-1, WORDS), np.array([page_view(*x) for x in about]).reshape(-1, PLACES + 10)]
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, labelled: int = 6000, unlabelled: int = 3000, rounds: int = 4, share: float = 0.15) -> QualityModel:
-    """Fit the classifier to at most `labelled` and `unlabelled` documents.
+VIEWS = ("content", "page")
+WIDTHS = (WORDS, PLACES + 10)
 
-    `docs` has doc_id, text, source and lang, `labels` doc_id and quality (1 is
-    good, 0 bad, null none). The documents are drawn by a digest of their ids. Only
-    their views, not their texts, come to the driver.
+
+def store_views(docs: DataFrame) -> DataFrame:
+    """Both views of every document, stored as half-precision numbers: row, doc_id, content, page."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 1000):
+                batch = whole.slice(start, 1000)
+                both = [pa.array([row.tobytes() for row in x.astype(np.float16)], pa.binary()) for x in views_of(batch, "text", "source", "lang")]
+                yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("doc_id"), *both], names=["row", "doc_id", *VIEWS])
+        word_columns.cache_clear()
+        give_back()
+
+    out = scratch_dir(docs.sparkSession, "views")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", "source", "lang")
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    rows.mapInArrow(run, f"row long, doc_id {doc_id}, content binary, page binary").write.option("compression", "zstd").parquet(out)
+    return docs.sparkSession.read.parquet(out)
+
+
+def stored_views(batch: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(b"".join(batch.column(view).to_pylist()), np.float16).reshape(-1, width).astype(np.float64) for view, width in zip(VIEWS, WIDTHS)]
+
+
+def most_certain(stored: DataFrame, known: DataFrame, fitted: list[np.ndarray], good: float, share: float, taught: int, seed: int) -> list[Judged]:
+    """For each view, documents of which it is most certain, drawn from all without a label.
+
+    Each view ranks all documents. The `share` at both ends, in the proportion of good
+    and bad ones, counts as certain. Of these about `taught` are drawn, by the number of
+    their row, so copies of one document can't fill the places.
     """
-    of = labels.filter("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").cast("double").alias("quality"))
-    ids = docs.select("doc_id").filter("doc_id is not null").distinct().join(of, "doc_id", "left")
-    draw = F.xxhash64("doc_id", F.lit("draw"))
-    drawn = ids.filter("quality is not null").orderBy(draw, "doc_id").limit(labelled).unionByName(ids.filter("quality is null").orderBy(draw, "doc_id").limit(unlabelled))
-    sample = docs.select("doc_id", "text", "source", "lang").join(F.broadcast(drawn), "doc_id")
 
-    def views(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, (x, w) in enumerate(zip(stored_views(batch), fitted)):
+                z, n = np.unique(np.round(10 * logit(x, w)).astype(np.int64), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array([i] * len(z), pa.int64()), pa.array(z), pa.array(n)], names=["view", "z", "n"])
+
+    bins = stored.select(*VIEWS).mapInArrow(count, "view long, z long, n long").groupBy("view", "z").agg(F.sum("n").alias("n")).toPandas()  # 1202 rows at most
+    ends = []  # for each view and end: the last value that is certain, and the chance to be drawn
+    for i in (0, 1):
+        of = bins[bins.view == i].sort_values("z")
+        for y, part in ((0, of[of.z < 0]), (1, of[of.z > 0][::-1])):
+            wanted = (good if y else 1 - good) * share * of.n.sum()
+            part = part[part.n.cumsum() - part.n < wanted]
+            ends.append((i, y, part.z.iloc[-1], taught * (good if y else 1 - good) / part.n.sum()) if len(part) else (i, y, 10**6 * (2 * y - 1), 0.0))
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [pa.array(list(x.astype(np.float32)), pa.list_(pa.float32())) for x in views_of(batch, "text", "source", "lang")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), *columns], names=["doc_id", "quality", "content", "page"])
+            both, number = stored_views(batch), batch.column("row").to_numpy().astype(np.uint64)
+            for i, y, end, chance in ends:
+                z = np.round(10 * logit(both[i], fitted[i]))
+                lot = scramble(number ^ scramble(np.array([4 * seed + 2 * i + y], np.uint64))) / 2.0**64
+                at = pa.array(np.flatnonzero(((z >= end) if y else (z <= end)) & (lot < chance)))
+                label = [pa.array([value] * len(at), pa.int64()) for value in (i, y)]
+                yield pa.RecordBatch.from_arrays([batch.column(c).take(at) for c in ("doc_id", *VIEWS)] + label, names=["doc_id", *VIEWS, "view", "label"])
 
-    doc_id = docs.schema["doc_id"].dataType.simpleString()
-    rows = sample.mapInArrow(views, f"doc_id {doc_id}, quality double, content array<float>, page array<float>").toArrow()
-    order = np.argsort([zlib.crc32(str(x).encode()) for x in rows.column("doc_id").to_pylist()], kind="stable")
-    both = [np.array(rows.column(c).combine_chunks().flatten()).reshape(-1, n)[order].astype(np.float64) for c, n in (("content", WORDS), ("page", PLACES + 10))]
-    return co_train(both, rows.column("quality").to_numpy()[order], rounds, share)
+    doc_id = stored.schema["doc_id"].dataType.simpleString()
+    drawn = stored.mapInArrow(draw, f"doc_id {doc_id}, content binary, page binary, view long, label long").join(known, "doc_id", "left_anti").toArrow()
+    parts = [drawn.filter(pa.compute.equal(drawn.column("view"), i)) for i in (0, 1)]
+    return [(stored_views(part), part.column("label").to_numpy().astype(np.float64)) for part in parts]
+
+
+def undecided() -> QualityModel:
+    """Gives every document a chance of one half, by all views."""
+    return QualityModel([np.zeros(n + 1) for n in WIDTHS], [np.zeros(2)] * 2, np.zeros(3))
+
+
+def train_quality(docs: DataFrame, labels: DataFrame, labelled: int = 6000, taught: int = 1500, rounds: int = 3, share: float = 0.15) -> QualityModel:
+    """Fit the classifier to at most `labelled` labelled documents, and to its own views.
+
+    `docs` has doc_id, text, source and lang, `labels` doc_id and quality (1 is
+    good, 0 bad, null none). The labelled documents are drawn by a digest of their ids.
+    In each round both views judge all documents, and about `taught` of those
+    without a label that a view is most certain of teach the other. Only views, not
+    texts, come to the driver, and no more than these numbers.
+
+    Without any labelled document nothing can be learned: then all have a chance of one
+    half. Labels of one kind only are an error.
+    """
+    known = labels.filter("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.min("quality").cast("double").alias("quality"))
+    stored, draw = store_views(docs), F.xxhash64("doc_id", F.lit("draw"))
+    drawn = stored.select("doc_id").distinct().join(known, "doc_id").orderBy(draw, "doc_id").limit(labelled)
+    sample = stored.join(F.broadcast(drawn), "doc_id").dropDuplicates(["doc_id"]).toArrow()
+    if not sample.num_rows:
+        return undecided()
+    order = np.argsort([zlib.crc32(str(x).encode()) for x in sample.column("doc_id").to_pylist()], kind="stable")
+    seeds = iter(range(rounds))
+    return co_train(
+        [x[order] for x in stored_views(sample)],
+        sample.column("quality").to_numpy()[order],
+        lambda fitted, good: most_certain(stored, known.select("doc_id"), fitted, good, share, taught, next(seeds)),
+        rounds,
+    )
 
 
 def judge_batches(model: QualityModel, least: float, filtered: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -173,8 +246,8 @@ def judge_batches(model: QualityModel, least: float, filtered: bool) -> Callable
                         [batch.column("doc_id"), *map(pa.array, (content, page, score, score >= least))],
                         names=["doc_id", "content_score", "page_score", "score", "kept"],
                     )
-        word_columns.cache_clear()  # workers live on
-        pa.default_memory_pool().release_unused()
+        word_columns.cache_clear()
+        give_back()
 
     return run
 

@@ -159,7 +159,7 @@ def test_notice_columns_match_word_lists(spark, data_root):
 def test_quality_on_documents_kept_aside(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
-    model = train_quality(docs, labels.filter("doc_id % 4 != 0"), labelled=2000, unlabelled=1000)
+    model = train_quality(docs, labels.filter("doc_id % 4 != 0"), labelled=2000, taught=500)
     aside = labels.filter("doc_id % 4 = 0")
     both = judge_quality(docs, model).join(aside, "doc_id").select("quality", "kept", "content_score", "page_score").toPandas()
     assert ((both.quality == 1) == both.kept).mean() > 0.97
@@ -178,6 +178,24 @@ def test_quality_of_odd_documents(spark, data_root, docs, no_docs, rows):
     assert judge_quality(no_docs, model).count() == 0
 
 
+def test_quality_without_labels(spark, docs, no_docs, rows):
+    no_labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert judge_quality(docs, train_quality(docs, no_labels)).filter("score = 0.5 and kept").count() == len(rows)
+    assert keep_good(no_docs, train_quality(no_docs, no_labels)).count() == 0
+
+
+def test_views_teach_each_other(spark, data_root):
+    """With few labels, both views judge better after learning from all other documents."""
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
+    few = labels.filter("doc_id % 5 = 0")
+    right = []
+    for rounds in (0, 3):
+        judged = judge_quality(docs, train_quality(docs, few, rounds=rounds)).join(labels.filter("doc_id % 5 != 0"), "doc_id").select("quality", "content_score", "page_score").toPandas()
+        right.append(np.mean([((judged[view] > 0.5) == (judged.quality == 1)).mean() for view in ("content_score", "page_score")]))
+    assert right[1] >= right[0] - 0.01 and right[1] > 0.85
+
+
 def test_empty_tables(no_docs, tokens):
     assert encode(no_docs, tokens).count() == 0
     assert find_notices(no_docs).count() == 0
