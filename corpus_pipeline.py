@@ -46,11 +46,16 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its share of words."""
-    copies = materialize(mix_sources(docs).filter("copies != 1").select(F.col("doc_id").alias("_mixed_id"), F.col("copies").alias("_copies")))
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    taken = docs.join(if_small(copies), F.col("doc_id").eqNullSafe(F.col("_mixed_id")), "left").withColumn("_copies", F.coalesce("_copies", F.lit(1)))
-    return taken.filter("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*columns)
+    """Repeat or leave out documents so that each source has its share of words.
+
+    Rows that share an id are all taken as often as the most taken of them.
+    """
+    copies = mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).filter("copies != 1")
+    # The document is kept apart as one value, so none of its columns can clash.
+    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    taken = row.join(if_small(materialize(copies)), F.col("doc.doc_id").eqNullSafe(F.col("doc_id")), "left")
+    times = F.coalesce("copies", F.lit(1))
+    return taken.filter(times > 0).select("doc", F.explode(F.sequence(F.lit(1), times))).select("doc.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
