@@ -10,32 +10,13 @@ from pyspark.sql import functions as F
 from parkwise.functions.materialize import materialize
 from parkwise.operators import polls
 from parkwise.plans import silver_daily as daily
+from parkwise.plans.bronze_jobs import store_polls
 from parkwise.plans.silver_jobs import FIXED_INGESTION
 from parkwise.session import scratch_dir
-from parkwise.sources.snapshot_files import read_snapshot_files, write_snapshot_files
+from parkwise.sources.snapshot_files import read_snapshot_files
 from parkwise.sources.tables import SILVER_COLUMNS, read_feed_pages
 
 
-def poll_times(files: DataFrame) -> DataFrame:
-    """When the polls of stored snapshot files ended and started, as the files write it."""
-    times = F.from_json("body", "poll_end string, poll_start string")
-    return files.select(F.col("object_key").alias("stored_key"), times.alias("stored"))
-
-
-def store_polls(pages: DataFrame, lake: str) -> int:
-    """Write one snapshot file for each feed and slot of these polls; returns their number.
-
-    Of several polls in a slot the one that ended last counts, also if an earlier run
-    stored it: then its file stays.
-    """
-    chosen = polls.choose_per_slot(polls.snapshot_assemble(pages))
-    new = materialize(chosen.select("object_key", polls.envelope_document(chosen).alias("body")))
-    stored = poll_times(read_snapshot_files(pages.sparkSession, lake))
-    both = new.withColumn("new", F.from_json("body", "poll_end string, poll_start string")).join(stored, F.col("object_key") == F.col("stored_key"), "left")
-    # Times are written in UTC with six digits after the point, so they compare as text.
-    return write_snapshot_files(both.filter(F.col("stored").isNull() | (F.col("new") >= F.col("stored"))), lake)
-
-
 def build_silver(spark: SparkSession, lake: str, ingestion: dt.datetime, silver_root: str, failures: str | None = None) -> DataFrame:
     """Build every folder day of a lake's snapshot files, each day judged on its own.
 
@@ -54,5 +35,5 @@ def build_silver(spark: SparkSession, lake: str, ingestion: dt.datetime, silver_
 def run_feeds_to_silver(spark: SparkSession, folder: str, ingestion: dt.datetime = FIXED_INGESTION) -> DataFrame:
     """From the landed pages in `folder` to silver rows, through files in a new lake folder."""
     out = scratch_dir(spark, "feeds_to_silver")
-    store_polls(read_feed_pages(spark, folder), f"{out}/lake")
+    store_polls(polls.snapshot_assemble(read_feed_pages(spark, folder)), f"{out}/lake")
     return build_silver(spark, f"{out}/lake", ingestion, f"{out}/silver", f"{out}/failures").select(*SILVER_COLUMNS)

@@ -4,25 +4,17 @@ import datetime as dt
 import json
 
 import pytest
-from lakedata import DAY, at, counted, listed, object_key
-from parkwise.plans.feed_lake import build_silver, store_polls
+from lakedata import DAY, PAGES, at, counted, hdb_poll, listed, lta_poll, object_key
+from parkwise.operators import polls
+from parkwise.plans.bronze_jobs import store_polls
+from parkwise.plans.feed_lake import build_silver
 from parkwise.sources.snapshot_files import read_snapshot_files
 
 RUN = dt.datetime(2025, 2, 19, 1, 30, tzinfo=dt.timezone.utc)
-PAGES = "source string, poll_start timestamp, poll_end timestamp, page int, status int, body string"
 
 
-def lta_poll(clock, *pages, seconds=4):
-    """Pages are lists of records, or (status, text)."""
-    start = at(clock)
-    for number, page in enumerate(pages, 1):
-        status, body = page if isinstance(page, tuple) else (200, json.dumps({"value": page}))
-        yield "lta", start, start + dt.timedelta(seconds=seconds), number, status, body
-
-
-def hdb_poll(clock, *records):
-    start = at(clock)
-    yield "hdb", start, start + dt.timedelta(seconds=2), 1, 200, json.dumps({"items": [{"carpark_data": [*records]}]})
+def store(spark, lake, pages):
+    return store_polls(polls.snapshot_assemble(spark.createDataFrame([*pages], PAGES)), lake).count()
 
 
 @pytest.fixture
@@ -42,8 +34,7 @@ def test_two_feeds(spark, lake, tmp_path):
         *lta_poll("07:30", [listed("Q7", 40)], []),
         *hdb_poll("07:40", counted("Q7", ("C", 1, 260))),
     ]
-    landed = spark.createDataFrame(pages[::-1] + pages[:2], PAGES)  # in another order, and two pages twice
-    assert store_polls(landed, lake) == 4
+    assert store(spark, lake, pages[::-1] + pages[:2]) == 4  # in another order, and two pages twice
     expected = [("07:20", "M-2", 5, None), ("07:20", "Q7", 39, 260), ("07:20", "W40", 12, None), ("07:30", "Q7", 40, None)]
     assert silver(spark, lake, tmp_path) == expected
     envelope = {r.object_key: json.loads(r.body) for r in read_snapshot_files(spark, lake).collect()}[object_key("lta", at("07:20"))]
@@ -52,12 +43,12 @@ def test_two_feeds(spark, lake, tmp_path):
 
 def test_an_older_poll_never_replaces_a_newer_one(spark, lake, tmp_path):
     for clock, free in (("07:25", 2), ("07:21", 1), ("07:28", 3), ("07:22", 4)):
-        store_polls(spark.createDataFrame([*lta_poll(clock, [listed("W40", free)], [])], PAGES), lake)
+        store(spark, lake, lta_poll(clock, [listed("W40", free)], []))
     assert silver(spark, lake, tmp_path) == [("07:20", "W40", 3, None)]
 
 
 def test_a_day_with_an_invalid_file_gives_no_rows(spark, lake, tmp_path):
-    store_polls(spark.createDataFrame([*lta_poll("07:20", [listed("W40", 7)], []), *lta_poll("09:20", [listed("W40", -7)], [])], PAGES), lake)
+    store(spark, lake, [*lta_poll("07:20", [listed("W40", 7)], []), *lta_poll("09:20", [listed("W40", -7)], [])])
     assert silver(spark, lake, tmp_path) == []
     assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/failures").collect()] == [(DAY, object_key("lta", at("09:20")), ["0:bad_AvailableLots"])]
 
