@@ -1,8 +1,9 @@
 """A class-based bigram language model with classes found by exchange.
 
-Frequent words are units of their own; all other words go by their ending. The
-exchange algorithm moves one unit after the other to the class that makes the
-bigrams of the training texts most likely, until none wants to move. A word's
+Words are units of their own, down to a count below which they go by their ending. The
+exchange algorithm moves units to the class that makes the bigrams of the training
+texts most likely: the most frequent ones in turns, until none wants to move, and then
+all others at once, each by its own neighbours. A word's
 probability is that of its class after the class before, times that of its unit in
 the class, times that of the word among those of its unit.
 
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parkwise.functions.materialize import materialize
+from parkwise.llm.memory import give_back
 
 #: Bytes of a word's end that stand for it when it isn't frequent.
 ENDING = 2
@@ -193,50 +195,142 @@ def score_texts(model: Model) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return run
 
 
+def count_contexts(units: Units, class_of: np.ndarray, first: int, classes: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each word from number `first` on: which classes stand before and after it, and how often."""
+    words = len(units)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros((words - first) * 2 * classes, dtype=np.int32)
+        for batch in batches:
+            for body in batch.column("body"):
+                path = np.array([units.end, *map(units.__getitem__, body.as_py().lower().split()), units.end])
+                at, near = np.flatnonzero((path >= first) & (path < words)), class_of[path]
+                row = (path[at] - first) * 2 * classes
+                np.add.at(cells, row + near[at - 1], 1)
+                np.add.at(cells, row + classes + near[at + 1], 1)
+        cells = cells.reshape(-1, 2 * classes)
+        found = np.flatnonzero(cells.any(axis=1))
+        for start in range(0, len(found), 10_000):
+            part = found[start : start + 10_000]
+            yield pa.RecordBatch.from_arrays([pa.array(part + first), pa.array([row.tobytes() for row in cells[part]], pa.binary())], names=["word", "near"])
+        del cells
+        give_back()
+
+    return run
+
+
+def best_classes(table: np.ndarray, class_of: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+    """The class that each word of a group joins, while all others keep theirs.
+
+    `table` counts how often class follows class. A word that leaves takes its own part
+    with it, and moves where the likelihood gains more than it loses.
+    """
+    classes = len(table)
+
+    def gain(near: np.ndarray, sign: int, counts: np.ndarray) -> np.ndarray:
+        """Of a word's neighbours on one side, for each class; `counts` has the classes as columns."""
+        cells = entropy_terms(np.maximum(counts[None] + sign * near[:, :, None], 0)) - entropy_terms(counts)[None]
+        total = counts.sum(axis=0)
+        return sign * (cells.sum(axis=1) - entropy_terms(np.maximum(total + sign * near.sum(axis=1)[:, None], 0)) + entropy_terms(total))
+
+    def run(group: pa.Table) -> pa.Table:
+        word, at = np.unique(group.column("word").to_numpy(), return_inverse=True)
+        near = np.zeros((len(word), 2 * classes))
+        np.add.at(near, at, np.frombuffer(b"".join(group.column("near").to_pylist()), np.int32).reshape(-1, 2 * classes))
+        before, after, own = near[:, :classes], near[:, classes:], class_of[word]
+        joined = gain(before, 1, table) + gain(after, 1, table.T)
+        each = np.arange(len(word))
+        kept = (gain(before, -1, table) + gain(after, -1, table.T))[each, own]
+        joined[each, own], joined[:, -1] = kept, -np.inf  # the end stays alone
+        best = np.where(joined.max(axis=1) > kept + 1e-6, joined.argmax(axis=1), own)
+        return pa.table({"word": pa.array(word, pa.int64()), "class": pa.array(best, pa.int64())})
+
+    return run
+
+
+def class_table(training: DataFrame, units: Units, class_of: np.ndarray, classes: int) -> np.ndarray:
+    """How often class follows class in the training texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros(classes**2, dtype=np.int64)
+        for batch in batches:
+            for body in batch.column("body"):
+                path = class_of[[units.end, *map(units.__getitem__, body.as_py().lower().split()), units.end]]
+                cells += np.bincount(path[:-1] * classes + path[1:], minlength=classes**2)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(classes**2)), pa.array(cells)], names=["cell", "n"])
+        give_back()
+
+    cells = training.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(classes**2)
+    table[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
+    return table.reshape(classes, classes)
+
+
+def frequency_step(n: Column) -> Column:
+    """Steps of about four per cent, of which there are a thousand at most."""
+    return F.floor(F.log2(n) * 16)
+
+
+def frequent_from(counts: DataFrame, most: int) -> int:
+    """The lowest step from which on there are at most `most` words."""
+    held, least = 0, 1 << 20
+    for row in counts.groupBy(frequency_step(F.col("n")).alias("step")).count().orderBy(F.desc("step")).collect():
+        held += row["count"]
+        if held > most:
+            break
+        least = row["step"]
+    return least
+
+
 def train(counts: DataFrame, training: DataFrame, own_units: int, endings: int, classes: int, sweeps: int, shared_words: int) -> Model:
     """Fit the model to word counts and training texts.
 
-    All that comes to the driver is bounded by the parameters: the most frequent
-    words, the endings' totals, and the square table of unit bigrams.
+    The most frequent words and the endings of all others are exchanged on the driver,
+    one after the other, by their square table of bigrams. Then every shared word leaves
+    its ending and moves to the class that fits its own neighbours, in one sweep on
+    Spark. All that comes to the driver is bounded by the parameters.
     """
     short = counts.filter(F.length("word") <= LONGEST)
-    top = short.orderBy(F.desc("n"), "word").limit(shared_words).toArrow()
+    shared = (F.length("word") <= LONGEST) & (frequency_step(F.col("n")) >= frequent_from(short, shared_words))
+    top = counts.filter(shared).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     words, n = top.column("word").to_pylist(), top.column("n").to_numpy()
-    own = words[:own_units]
     tail = F.expr(f"substring(word, greatest(length(word) - {ENDING - 1}, 1), {ENDING})")
-    by_ending = (
-        counts.join(F.broadcast(counts.sparkSession.createDataFrame([(bytearray(w),) for w in own], "word binary")), "word", "left_anti")
-        .groupBy(tail.alias("ending"))
-        .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds"))
-    )
-    by_ending = materialize(by_ending)
-    frequent = by_ending.orderBy(F.desc("n"), "ending").limit(endings).toArrow()
-    units = Units(own, frequent.column("ending").to_pylist())
-    everything = by_ending.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
-    tail_n, tail_kinds = frequent.column("n").to_numpy(), frequent.column("kinds").to_numpy()
-    rest = [everything[0] - tail_n.sum(), everything[1] - tail_kinds.sum()]
-
-    cells = training.mapInArrow(count_bigrams(units), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    bigrams = np.zeros(units.count**2)
+    others = counts.filter(~shared).groupBy(tail.alias("ending")).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("kinds")).toArrow()  # 65,793 rows at most
+    left = {ending: np.array(held) for ending, *held in zip(*(others.column(c).to_pylist() for c in ("ending", "n", "kinds")))}
+    held = Counter({ending: int(x[0]) for ending, x in left.items()})
+    for word, times in zip(words[own_units:], n[own_units:].tolist()):
+        held[word[-ENDING:]] += times
+    chosen = sorted(held, key=lambda ending: (-held[ending], ending))[:endings]
+    core, units = Units(words[:own_units], chosen), Units(words, chosen)
+
+    cells = training.mapInArrow(count_bigrams(core), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    bigrams = np.zeros(core.count**2)
     bigrams[cells.column("cell").to_numpy()] = cells.column("n").to_numpy()
-    bigrams = bigrams.reshape(units.count, units.count)
-    class_of = exchange(bigrams, classes, sweeps)
-
-    member = np.eye(classes)[class_of]
-    steps = member.T @ bigrams @ member + 0.5
+    bigrams = bigrams.reshape(core.count, core.count)
+    core_class = exchange(bigrams, classes, sweeps)
+    member = np.eye(classes)[core_class]
+    class_of = np.concatenate([core_class[[core[w] for w in words]], core_class[len(core) :]]).astype(np.int64)
+    if len(words) > len(core):
+        near = training.mapInArrow(count_contexts(units, class_of, len(core), classes), "word long, near binary")
+        moves = near.groupBy(F.floor(F.col("word") / 64).alias("part")).applyInArrow(best_classes(member.T @ bigrams @ member, class_of), "word long, class long").toArrow()
+        class_of[moves.column("word").to_numpy()] = moves.column("class").to_numpy()
+
+    table = class_table(training, units, class_of, classes)
+    steps = table + 0.5
+    pooled = np.array([left.get(ending, (0, 0)) for ending in chosen]).reshape(-1, 2)
+    rest = np.sum([x for x in left.values()], axis=0) - pooled.sum(axis=0) if left else np.zeros(2)
     # Every unit has half a count more, so that a class gives some to each of its own.
-    unit_n = bigrams.sum(axis=0) + 0.5
-    in_class = unit_n / (member.T @ unit_n)[class_of]
+    unit_n = np.concatenate([n, pooled[:, 0], [rest[0], table[:, -1].sum()]]) + 0.5
+    in_class = unit_n / np.bincount(class_of, unit_n, classes)[class_of]
     # A word of an ending has its count and one; one more is kept for all unknown words.
-    among = np.concatenate([n[: len(own)] + 1.0, tail_n + tail_kinds + 1.0, [rest[0] + rest[1] + 1.0], [1.0]])
-    known = {word: i for i, word in enumerate(words)}
+    among = np.concatenate([n + 1.0, pooled.sum(axis=1) + 1.0, [rest.sum() + 1.0, 1.0]])
     return Model(
         units=units,
         class_of=class_of,
         step=np.log10(steps / steps.sum(axis=1, keepdims=True)),
         unit=np.log10(in_class / among),
-        known=known,
-        known_unit=np.array([units[w] for w in words] + [units.end]),
+        known=dict(units),
+        known_unit=np.append(np.arange(len(words)), units.end),
         known_count=np.append(n, 0),
     )
 
@@ -260,8 +354,9 @@ def score_with_classes(
     single words with one added to each count, and to one unknown word), score
     (log10 probability by the classes).
 
-    `own_units` and `endings` set what is clustered, `shared_words` how many words'
-    counts are sent to all tasks; none leaves words out. A null text counts as
+    `shared_words` is how many words have a class of their own choice and are known to all
+    tasks, `own_units` how many of these are exchanged in turns, and `endings` how many
+    endings stand for the rest; none leaves words out. A null text counts as
     empty and has its end only. Rows that repeat id and text give one row. Other
     columns are not read, whatever their names. An empty table gives an empty
     result.

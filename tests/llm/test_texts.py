@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import tiktoken
 from parkwise.llm.byte_bpe import PATTERN, Encoder, decode, encode, last_parts, read_ranks
-from parkwise.llm.class_lm import exchange, score_with_classes
+from parkwise.llm.class_lm import count_words, exchange, score_with_classes, train
 from parkwise.llm.jobs import VOCABULARY, run_licence_notices
 from parkwise.llm.licences import Notice, find_notices
 from parkwise.llm.quality import judge_quality, keep_good, train_quality
@@ -81,12 +81,37 @@ def test_classes_predict_held_out_texts_better_than_single_words(spark, data_roo
     assert score > base + 0.01 * abs(base)
 
 
-def test_class_probabilities_sum_to_one(spark):
-    """Over all words that can follow, known or one unknown for each unit."""
-    docs = spark.createDataFrame([(0, "a b a c"), (1, "b a xx"), (2, "a"), (3, "b"), (4, "c"), (5, "xx"), (6, "??"), (7, "")], "doc_id long, text string")
-    found = {r.doc_id: r.score for r in score_with_classes(docs, F.col("doc_id") > 1, own_units=2, endings=1, classes=3).collect()}
-    assert all(score < 0 for score in found.values())
-    assert found[2] > found[6]
+def counted(docs):
+    """Word counts and texts as the training takes them."""
+    training = docs.select(F.coalesce("text", F.lit("")).cast("binary").alias("body"))
+    return training.mapInArrow(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), training
+
+
+@pytest.mark.parametrize("shared_words", [3, 40, 10_000])
+def test_class_probabilities_sum_to_one(docs, shared_words):
+    """Over all words that can follow, known ones and one unknown for each ending."""
+    counts, training = counted(docs)
+    model = train(counts, training, own_units=min(20, shared_words), endings=10, classes=6, sweeps=5, shared_words=shared_words)
+    assert 10 ** model.step @ np.ones(6) == pytest.approx(np.ones(6))
+    held, kinds = np.zeros(model.units.count), np.zeros(model.units.count)
+    for row in counts.collect():
+        held[model.units[bytes(row.word)]] += row.n + 1
+    kinds[len(model.units) : model.units.end + 1] = 1
+    share = 10**model.unit * (held + kinds)
+    assert np.bincount(model.class_of, share, 6)[np.unique(model.class_of)] == pytest.approx(1)
+
+
+def test_rare_words_join_the_class_of_their_like(spark):
+    """Made-up sentences of noun, verb, noun; none of the endings tells the kind."""
+    rng = np.random.default_rng(7)
+    nouns, verbs = [[f"{letter}{i}x" for i in range(60)] for letter in "nv"]
+    odds = 1 / np.arange(1, 61)
+    draw = lambda words: rng.choice(words, p=odds / odds.sum())
+    docs = spark.createDataFrame([(i, " ".join(draw(words) for words in (nouns, verbs, nouns))) for i in range(6000)], "doc_id long, text string")
+    counts, training = counted(docs)
+    model = train(counts, training, own_units=10, endings=5, classes=4, sweeps=10, shared_words=1000)
+    kinds = [{int(model.class_of[model.units[w.encode()]]) for w in words} for words in (nouns, verbs)]
+    assert not kinds[0] & kinds[1]
 
 
 def likelihood(bigrams, of):
