@@ -12,6 +12,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
@@ -120,9 +121,12 @@ def find_notices(docs: DataFrame, phrases: tuple[Notice, ...] = PHRASES, notices
                 line = b" %s " % b" ".join(words)
 
                 def spans(found: list[tuple[str, int, int, int]]) -> list[dict]:
+                    if not found:
+                        return []
+                    gaps = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)  # word i follows gap i
+                    first, last = (np.searchsorted(gaps, [f[side] for f in found]) - 1 for side in (1, 2))
                     return [
-                        {"label": label, "first_word": line.count(b" ", 0, a) - 1, "last_word": line.count(b" ", 0, b) - 1, "errors": errors}
-                        for label, a, b, errors in found
+                        {"label": f[0], "first_word": int(a), "last_word": int(b), "errors": f[3]} for f, a, b in zip(found, first, last)
                     ]
 
                 rows.append((len(words), spans(known.exact(line)), spans(known.fuzzy(line))))
@@ -130,4 +134,4 @@ def find_notices(docs: DataFrame, phrases: tuple[Notice, ...] = PHRASES, notices
 
     found = scan(F.coalesce(F.col(text_col), F.lit("")).cast("binary"))
     kept = docs.drop("n_words", "exact", "fuzzy")
-    return kept.withColumn("_found", found).select(*kept.columns, "_found.*")
+    return kept.select("*", F.inline(F.array(found)))

@@ -142,6 +142,20 @@ def test_shards_have_equal_bytes_and_whole_groups(spark, data_root):
     assert (found.groupby(["text_crc32", "size"])["shard"].nunique() == 1).all()
 
 
+def test_equal_texts_share_a_shard_unless_they_overfill_it(spark):
+    """Texts with 1 to 12 % of all bytes, and one with 30 %, among short ones; made up for the test."""
+    copies = {f"shared text {i:02}": 40 * share for i, share in enumerate([1] * 10 + [3, 5, 12, 30])}
+    texts = [t for t, n in copies.items() for _ in range(n)] + [f"single text {i:04}"[-14:] for i in range(4000 - sum(copies.values()))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = assign_shards(docs).toPandas()
+    held = found.groupby("shard")["size"].sum()
+    assert len(held) == 8 and held.max() / held.min() < 1.05
+    spread = found.assign(text=[texts[i] for i in found["doc_id"]]).groupby("text")["shard"].nunique()
+    assert spread[spread > 1].index.tolist() == ["shared text 13"]
+    for _, slots in found.groupby("shard")["slot"]:
+        assert sorted(slots) == list(range(len(slots)))
+
+
 def test_one_text_that_fills_many_shards(spark, tmp_path):
     rows = [(i, "same" if i % 2 else f"text {i}") for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -232,3 +232,11 @@ def test_rank_file_without_gaps(spark, tmp_path):
     path.write_text("".join(f"{base64.b64encode(bytes([c])).decode()} {c * 2}\n" for c in range(4)))
     with pytest.raises(ValueError, match="not 0 to 3"):
         read_ranks(spark, f"file://{path}")
+
+
+def test_notices_keep_columns_and_number_words(spark):
+    """Many notices in one text, under a column name that an operator might use itself."""
+    text = "Ünder the words: CC-BY! " * 500
+    found = find_notices(spark.createDataFrame([(text, "mine")], "text string, _found string")).first()
+    assert found["_found"] == "mine" and found.n_words == 2500
+    assert [(s.first_word, s.last_word) for s in found.exact] == [(5 * i + 3, 5 * i + 4) for i in range(500)]
