@@ -23,6 +23,11 @@ AGENCIES = ["HDB", "LTA", "URA"]
 ENVELOPE_TIME_FIELDS = ["timestamp", "poll_start", "poll_end"]
 
 
+def record_list(v: Column) -> Column:
+    """The envelope's records: its field `value`, or `values` where that is absent."""
+    return F.coalesce(jc.field(v, "value"), jc.field(v, "values"))
+
+
 def _instant_errors(v: Column, name: str) -> Column:
     f = jc.field(v, name)
     return F.when(jc.is_absent_or_null(f), F.lit(f"missing_{name}")).when(
@@ -35,7 +40,7 @@ def envelope_errors(v: Column) -> Column:
     checks += jc.text_errors(jc.field(v, "source"), "source")
     checks += jc.int_errors(jc.field(v, "pages"), "pages")
     checks += jc.int_errors(jc.field(v, "records_count"), "records_count")
-    value = jc.field(v, "value")
+    value = record_list(v)
     checks.append(
         F.when(jc.is_absent_or_null(value), F.lit("missing_value")).when(jc.as_array(value).isNull(), F.lit("bad_value"))
     )
@@ -158,7 +163,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     out = files.withColumn("_v", v)
     vv = F.col("_v")
     env = envelope_errors(vv)
-    records = jc.as_array(jc.field(vv, "value"))
+    records = jc.as_array(record_list(vv))
     out = out.withColumns(
         {
             "parsed": vv.isNotNull(),
@@ -248,8 +253,8 @@ def bronze_scan(current_under_prefix: DataFrame) -> DataFrame:
         parse_iso_instant(jc.text_value(jc.field(vv, "poll_end"))).alias("poll_end"),
         jc.whole_number(jc.field(vv, "pages")).try_cast("int").alias("pages"),
         jc.whole_number(jc.field(vv, "records_count")).try_cast("int").alias("records_count"),
-        F.size(jc.as_array(jc.field(vv, "value"))).alias("_n"),
-        jc.as_array(jc.field(vv, "value")).isNotNull().alias("_is_list"),
+        F.size(jc.as_array(record_list(vv))).alias("_n"),
+        jc.as_array(record_list(vv)).isNotNull().alias("_is_list"),
     ).select(
         "object_key",
         "landed_at",

@@ -13,9 +13,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parkwise.functions import timecells as tc
 from parkwise.functions.materialize import materialize
 from parkwise.operators import facts as fx
 from parkwise.operators import availability, learning, nearby, profiles, runs
+from parkwise.operators.allocation import allocate_trips
 from parkwise.operators.attributes import latest_attributes
 from parkwise.plans.facts_table import read_facts, refresh_facts_table, update_facts_table
 from parkwise.plans.silver_daily import build_range, default_ingestion, read_days
@@ -193,9 +195,21 @@ def _locations_and_targets(spark: SparkSession, lake: str) -> tuple[DataFrame, D
     return _locations(spark, lake), read_destinations(spark, lake)
 
 
+def _free_lots_in_cells(spark: SparkSession, lake: str, lot_type: str = "C") -> DataFrame:
+    """Readings of one lot type with their time-of-week cell, for questions that need no capacity."""
+    obs = fx.observation_dedup(read_silver(spark, lake).where(F.col("lot_type") == lot_type), ["lots_available"])
+    return obs.withColumns({"weekday": tc.local_weekday("snapshot_timestamp"), "bucket_minute": tc.local_bucket_minute("snapshot_timestamp")})
+
+
 def run_best_carparks_nearby(spark: SparkSession, lake: str) -> DataFrame:
     locs, targets = _locations_and_targets(spark, lake)
-    return nearby.best_carparks_nearby(_facts(spark, lake), locs, targets)
+    return nearby.best_carparks_nearby(_free_lots_in_cells(spark, lake), locs, targets)
+
+
+def run_trip_allocation(spark: SparkSession, lake: str) -> DataFrame:
+    """A car park for each planned trip, none with more trips than it usually has room for."""
+    locs, targets = _locations_and_targets(spark, lake)
+    return allocate_trips(nearby.usual_space_nearby(_free_lots_in_cells(spark, lake), locs, targets), targets)
 
 
 def run_nearby_now(spark: SparkSession, lake: str) -> DataFrame:
@@ -233,8 +247,6 @@ def run_full_risk_classifier(spark: SparkSession, lake: str, radius_m: float = 1
     facts = _facts(spark, lake)
     model = learning.full_risk_model(facts.where(F.col("lot_type") == lot_type))
     locs, targets = _locations_and_targets(spark, lake)
-    from parkwise.functions import timecells as tc
-
     t = targets.where(F.col("arrival").isNotNull()).select(
         "target_id", "latitude", "longitude", "arrival",
         tc.local_weekday(F.col("arrival")).alias("weekday"), tc.local_bucket_minute(F.col("arrival")).alias("bucket_minute"),

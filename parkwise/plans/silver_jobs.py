@@ -219,6 +219,11 @@ def run_feed_disagreement(spark: SparkSession, folder: str) -> DataFrame:
     return audit.feed_disagreement(_joined(spark, folder))
 
 
+def run_feed_lag(spark: SparkSession, folder: str) -> DataFrame:
+    parsed = _parsed(spark, folder)
+    return audit.feed_lag(silver.lta_unnest(parsed), silver.hdb_last_wins(silver.hdb_first_info(parsed)))
+
+
 def run_hdb_unmatched_records(spark: SparkSession, folder: str) -> DataFrame:
     parsed = _parsed(spark, folder)
     return audit.hdb_unmatched_records(silver.hdb_last_wins(silver.hdb_first_info(parsed)), silver.lta_unnest(parsed))

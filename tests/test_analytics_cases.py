@@ -166,3 +166,13 @@ def test_backtest_of_a_steady_fill_at_two_thresholds(spark):
         assert (at.status, at.projected_full_at, at.observed_full_at, at.error_minutes, at.outcome) == ("ok", full, full, 0, "both_full")
         assert found[start].status == "no_recent_pair"
         assert found[start + dt.timedelta(minutes=full_after)].status == "already_full"
+
+
+def test_backtest_knows_only_earlier_readings(spark):
+    """No totals are reported. 20 free lots are most until 100 are free on the last evening."""
+    start = T0 + dt.timedelta(days=7)
+    frees = [20, 12, 4, 2, 1, 100]
+    rows = [("A", "C", start + dt.timedelta(minutes=10 * i), free, None) for i, free in enumerate(frees)]
+    found = runs.time_to_full_backtest(fx.occupancy_facts(silver(spark, rows)), test_days=1).orderBy("as_of").collect()
+    # With a capacity of 100, 4 free lots would already count as full.
+    assert [r.status for r in found[2:5]] == ["beyond_horizon", "beyond_horizon", "already_full"]
