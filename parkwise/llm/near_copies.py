@@ -182,6 +182,7 @@ def near_copies(
     bands: int = 40,
     rows: int = 4,
     compared: int = 250,
+    compared_shingles: int = 5_000_000,
 ) -> DataFrame:
     """One row for each document with the group of near copies it belongs to.
 
@@ -192,13 +193,13 @@ def near_copies(
     connect. Columns: doc_id, n_shingles, component_id (the group's smallest id),
     kept (true for that document).
 
-    Groups of more than `compared` candidates are compared in parts of that size. A
-    pair at the limit of 75 per cent is missed with a chance of 1 in 4 million
-    with the given bands. A text that is null or has no words is linked with
-    nothing. Ids are whole numbers. Rows that repeat an id and its set give one
-    row, and rows with the same id and other texts share their group. Rows with a
-    null id are in no group and give component_id null. Other columns are not read,
-    whatever their names. An empty table gives an empty result.
+    Groups of more than `compared` candidates, or `compared_shingles` shingles in all,
+    are compared in parts of about that size. A pair at the limit of 75 per cent is
+    missed with a chance of 1 in 4 million with the given bands. A text that is null or
+    has no words is linked with nothing. Ids are whole numbers. Rows that repeat an id
+    and its set give one row, and rows with the same id and other texts share their
+    group. Rows with a null id are in no group and give component_id null. Other columns
+    are not read, whatever their names. An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("body"))
     signed = materialize(
@@ -215,7 +216,8 @@ def near_copies(
     groups = components(met.select(F.col("doc_id").alias("u"), F.col("head").alias("v"))).toDF("doc_id", "group")
 
     # Deal each group out in parts, and let every two parts meet in a task.
-    parts = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / compared).cast("int").alias("parts"))
+    held = signed.select("doc_id", "n_shingles").join(if_small(groups), "doc_id").groupBy("group")
+    parts = held.agg(F.ceil(F.greatest(F.count(F.lit(1)) / compared, F.sum("n_shingles") / compared_shingles)).cast("int").alias("parts"))
     dealt = materialize(groups.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")))
     sets = (
         texts.join(if_small(dealt), "doc_id")

@@ -74,6 +74,16 @@ def test_chain_of_near_copies_is_one_group(spark):
     assert {r.component_id for r in found} == {0}
 
 
+def test_long_near_copies_compared_in_parts(spark):
+    """A chain of twelve made-up texts in which only neighbours are near copies, cut by shingles."""
+    words = [f"word{i}" for i in range(3200)]
+    texts = [(i, " ".join(words[100 * i : 100 * i + 1000])) for i in range(12)] + [(50, " ".join(words[2500:3200]))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    for most in (2_000, 5_000_000):
+        found = {r.doc_id: r.component_id for r in near_copies(docs, compared_shingles=most).collect()}
+        assert found == {i: 0 for i in range(12)} | {50: 50}
+
+
 def test_near_copies_whose_buckets_begin_with_others(spark):
     """Two near copies among texts of shared passages, each of which heads one bucket at most."""
     rng = np.random.default_rng(1)
