@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parkwise.functions.materialize import materialize
+from parkwise.llm.sizes import if_small
 
 PART = 1_000_000
 
@@ -48,13 +49,18 @@ def components(links: DataFrame) -> DataFrame:
     smallest one, then its smaller neighbours. Both keep all connections, and end
     in stars around the smallest nodes. Nodes without a link to another are not
     in the result.
+
+    The first step only needs the nodes that have neighbours on both sides. The
+    middle of a star isn't one of them, so its links, however many, stay where they are
+    while the few such nodes are sent to all tasks.
     """
     links = materialize(links.filter("u != v").mapInArrow(union_find, "u long, v long"))
     state = None
     while True:
-        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        links = both.filter("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        pairs = links.select(F.least("u", "v").alias("low"), F.greatest("u", "v").alias("high"))
+        least = pairs.groupBy("high").agg(F.min("low").alias("m")).select(F.col("high").alias("low"), "m")
+        between = materialize(least.join(pairs.select("low").distinct(), "low", "left_semi"))
+        links = pairs.join(if_small(between), "low", "left").select(F.col("high").alias("u"), F.coalesce("m", "low").alias("v")).distinct()
         least = links.groupBy("u").agg(F.min("v").alias("m"))
         tied = links.join(least, "u")
         links = materialize(

@@ -128,3 +128,25 @@ def test_components_of_a_long_path_and_a_ring(spark):
     links = [(i, i + 1) for i in range(100, 400)] + [(i, (i + 1) % 50) for i in range(50)] + [(999, 999)]
     found = {tuple(r) for r in components(spark.createDataFrame(links, "u long, v long").repartition(6)).collect()}
     assert found == {(i, 100) for i in range(100, 401)} | {(i, 0) for i in range(50)}
+
+
+def test_components_match_plain_search(spark):
+    rng = np.random.default_rng(3)
+    links = [(int(u), int(v)) for u, v in rng.integers(0, 900, (700, 2))] + [(2000, int(v)) for v in rng.integers(1000, 2000, 500)]
+    near = {}
+    for u, v in links:
+        near.setdefault(u, {u}).add(v)
+        near.setdefault(v, {v}).add(u)
+    expected = {}
+    for start in sorted(near):
+        reached, ahead = set(), [] if start in expected else [start]
+        while ahead:
+            node = ahead.pop()
+            if node not in reached:
+                reached.add(node)
+                ahead += near[node]
+        expected |= dict.fromkeys(reached, start)
+    alone = {u for u in near if near[u] == {u}}
+    for parts in (1, 40):
+        found = [tuple(r) for r in components(spark.createDataFrame(links, "u long, v long").repartition(parts)).collect()]
+        assert sorted(found) == sorted((u, c) for u, c in expected.items() if u not in alone)
