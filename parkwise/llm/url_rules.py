@@ -19,7 +19,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Most characters that a list may hold; all workers get a copy.
+from parkwise.functions.materialize import materialize
+
+#: Most characters of a list that workers hold at a time; longer lists are judged in parts.
 LARGEST_LIST = 500_000_000
 
 
@@ -102,6 +104,19 @@ def rule_list(rules: tuple[Rule, ...]) -> RuleList:
     return RuleList(rules)
 
 
+def parts_of(rules: Iterable[Rule], most: int) -> list[tuple[Rule, ...]]:
+    """Parts of about `most` characters. Rules for one host and path stay together."""
+    parts, size, last = [[]], 0, None
+    for r in sorted(rules, key=lambda r: r.host + r.path):
+        key = r.host + r.path
+        if size + len(key) > most and parts[-1] and key != last:
+            parts.append([])
+            size = 0
+        parts[-1].append(r)
+        size, last = size + len(key), key
+    return [tuple(p) for p in parts]
+
+
 def judge_urls(pages: DataFrame, rules: Iterable[Rule], otherwise: str = "allow", id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """The verdict on each page's URL, with the host, path and rule it rests on.
 
@@ -114,23 +129,30 @@ def judge_urls(pages: DataFrame, rules: Iterable[Rule], otherwise: str = "allow"
     it. Rows that repeat give as many rows. Other columns are not read, whatever
     their names. An empty list fits nothing.
     """
-    rules = tuple(Rule(*r) for r in rules)
-    if sum(len(r.host) + len(r.path) for r in rules) > LARGEST_LIST:
-        raise ValueError(f"the list holds more than {LARGEST_LIST} characters; split it and judge by each part")
-    shared = pages.sparkSession.sparkContext.broadcast(rules)
+    parts = parts_of([Rule(*r) for r in rules], LARGEST_LIST)
+
+    def judge(rules: tuple[Rule, ...]) -> F.Column:
+        shared = pages.sparkSession.sparkContext.broadcast(rules)
+
+        @F.pandas_udf("rule string, verdict string")
+        def by_rules(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+            known = rule_list(shared.value)
+            for hosts, paths in batches:
+                yield known.judge(hosts, paths)
 
-    @F.pandas_udf("rule string, verdict string")
-    def judge(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        known = rule_list(shared.value)
-        for hosts, paths in batches:
-            yield known.judge(hosts, paths)
+        return by_rules("host", "path")
 
     def part(group: int) -> F.Column:
         return F.coalesce(F.regexp_extract(F.col(url_col), r"(?s)^.*?://([^/?#]*)([^?#]*)", group), F.lit(""))
 
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    return (
-        pages.select(F.col(id_col).alias("page_id"), F.translate(part(1), upper, lower).alias("host"), part(2).alias("path"))
-        .withColumn("by", judge("host", "path"))
-        .select("page_id", "host", "path", "by.rule", F.coalesce("by.verdict", F.lit(otherwise)).alias("verdict"))
-    )
+    judged = pages.select(F.col(id_col).alias("page_id"), F.translate(part(1), upper, lower).alias("host"), part(2).alias("path"))
+    judged = judged.withColumn("by", judge(parts[0]))
+    # The longest rule of all parts decides; of equally long ones, that with the longer host.
+    rank = [F.struct(F.length(f"{c}.rule"), F.length(F.substring_index(f"{c}.rule", "/", 1))) for c in ("by", "next")]
+    for more in parts[1:]:
+        # Stored, so that workers hold one part at a time.
+        judged = materialize(materialize(judged).withColumn("next", judge(more)))
+        better = F.col("next.rule").isNotNull() & (F.col("by.rule").isNull() | (rank[1] > rank[0]))
+        judged = judged.withColumn("by", F.when(better, F.col("next")).otherwise(F.col("by"))).drop("next")
+    return judged.select("page_id", "host", "path", "by.rule", F.coalesce("by.verdict", F.lit(otherwise)).alias("verdict"))

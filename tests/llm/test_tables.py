@@ -5,6 +5,7 @@ from itertools import accumulate
 import numpy as np
 import pytest
 import xxhash
+from parkwise.llm import url_rules
 from parkwise.llm.neighbours import chi_square_quantile, nearest_neighbours
 from parkwise.llm.shards import assign_shards, write_shards
 from parkwise.llm.source_mix import mix_sources
@@ -12,7 +13,9 @@ from parkwise.llm.url_rules import DigestArray, Rule, judge_urls
 from pyspark.sql import functions as F
 
 
-def test_url_rules(spark):
+@pytest.mark.parametrize("most", [500_000_000, 12])
+def test_url_rules(spark, monkeypatch, most):
+    monkeypatch.setattr(url_rules, "LARGEST_LIST", most)
     urls = {
         "http://A.Example.ORG/en/7?x=1": ("a.example.org", "/en/7", "org/", "allow"),
         "https://example.org/en/123#top": ("example.org", "/en/123", "example.org/en/1", "block"),
