@@ -8,7 +8,9 @@ compares blocks of series with numpy inside tasks that Spark schedules.
 
 from __future__ import annotations
 
+import heapq
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parkwise.functions import timecells as tc
+from parkwise.functions.materialize import materialize
 from parkwise.operators.facts import SERIES
 
 CELL = ["weekday", "bucket_minute"]
@@ -64,8 +67,6 @@ def availability_forecast(
     being the series' reading exactly 7 days earlier, else its training mean in
     the cell, else its training mean.
     """
-    from parkwise.functions.materialize import materialize
-
     base = materialize(
         facts.select(
             *SERIES, "snapshot_timestamp", "local_date", *CELL, "lots_available", *_slot_of_week(F.col("snapshot_timestamp"))
@@ -204,8 +205,6 @@ def profile_clusters(vectors: DataFrame, k: int = 8, max_passes: int = 200) -> D
     so min(k, distinct vectors) clusters are used. Each pass is one distributed
     assignment and one aggregate; only k centroids reach the driver.
     """
-    from parkwise.functions.materialize import materialize
-
     vectors = materialize(vectors.select(*SERIES, "vec"))
     distinct = vectors.select("vec").distinct()
     n_distinct = distinct.count()
@@ -244,16 +243,43 @@ def _block_pairs(block_count: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(block_count) for j in range(i, block_count)]
 
 
-def similar_carparks(vectors: DataFrame, k: int = 5, min_shared: int = 84, block_size: int = 256) -> DataFrame:
+def nearest_rows(a: np.ndarray, b: np.ndarray, k: int, min_shared: int, chunk: int = 256) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each row of `a`: its number, and the rows of `b` that may be among its k nearest
+    with their distance and shared cells.
+
+    Matrix products give all distances with a small error. Only rows within that error of
+    the k-th nearest are compared cell by cell.
+    """
+    known_a, known_b = (~np.isnan(v) for v in (a, b))
+    value_a, value_b = np.nan_to_num(a), np.nan_to_num(b)
+    seen_b, square_b = known_b.T.astype(float), (value_b**2).T
+    for start in range(0, len(a), chunk):
+        rows = slice(start, start + chunk)
+        seen = known_a[rows].astype(float)
+        shared = seen @ seen_b
+        square = value_a[rows] ** 2 @ seen_b + seen @ square_b - 2 * (value_a[rows] @ value_b.T)
+        near = np.where(shared >= min_shared, square / np.maximum(shared, 1), np.inf)
+        kth = np.partition(near, k - 1, axis=1)[:, k - 1] if near.shape[1] > k else np.full(len(near), np.inf)
+        # Distances are compared to 9 decimals; occupancies, and so distances, are 1 at most.
+        for i, bound in enumerate(kth + 1e-8):
+            found = np.nonzero((near[i] <= bound) & (near[i] < np.inf))[0]
+            diff = a[start + i] - b[found]
+            ok = ~np.isnan(diff)
+            n = ok.sum(axis=1)
+            yield start + i, found, np.sqrt(np.where(ok, diff * diff, 0.0).sum(axis=1) / n), n
+
+
+def similar_carparks(vectors: DataFrame, k: int = 5, min_shared: int = 84, block_size: int = 4096) -> DataFrame:
     """For each series, its k nearest other series by root mean squared
     difference over shared cells (at least `min_shared`).
 
     Exact: series are split into blocks and every pair of blocks is compared
     in one task with numpy; each task emits only its top k per series, and the
     final top k per series is taken over those candidates. Distances are
-    compared rounded to 9 decimals, ties by the other id and lot type.
+    compared rounded to 9 decimals, ties by the other id and lot type. Each block
+    is sent once for every other, so larger blocks mean less to send.
     """
-    spark = vectors.sparkSession
+    spark, vectors = vectors.sparkSession, materialize(vectors)
     n = vectors.count()
     blocks = max(1, math.ceil(n / block_size))
     with_block = vectors.select(
@@ -280,30 +306,16 @@ def similar_carparks(vectors: DataFrame, k: int = 5, min_shared: int = 84, block
         ids_a = list(zip(a.carpark_id, a.lot_type))
         ids_b = list(zip(b.carpark_id, b.lot_type))
 
-        def top(rows_from, vecs_from, rows_to, vecs_to, skip_self):
-            for i in range(0, len(rows_from), 64):
-                chunk = vecs_from[i : i + 64]
-                diff = chunk[:, None, :] - vecs_to[None, :, :]
-                ok = ~np.isnan(diff)
-                shared = ok.sum(axis=2)
-                sq = np.where(ok, diff * diff, 0.0).sum(axis=2)
-                with np.errstate(invalid="ignore", divide="ignore"):
-                    dist = np.sqrt(sq / shared)
-                for r in range(chunk.shape[0]):
-                    me = rows_from[i + r]
-                    cand = []
-                    for c in np.nonzero(shared[r] >= min_shared)[0]:
-                        other = rows_to[c]
-                        if skip_self and other == me:
-                            continue
-                        cand.append((round(float(dist[r, c]), 9), other[0], other[1], float(dist[r, c]), int(shared[r, c])))
-                    cand.sort()
-                    for d_round, oc, ol, d, s in cand[:k]:
-                        out.append((me[0], me[1], oc, ol, d, s))
-
-        top(ids_a, va, ids_b, vb, True)
+        def top(rows_from, vecs_from, rows_to, vecs_to):
+            # One more than k, since a series may meet itself.
+            for i, found, dist, shared in nearest_rows(vecs_from, vecs_to, k + 1, min_shared):
+                me = rows_from[i]
+                cand = [(round(d, 9), *rows_to[c], d, n) for c, d, n in zip(found.tolist(), dist.tolist(), shared.tolist()) if rows_to[c] != me]
+                out.extend((*me, oc, ol, d, n) for _, oc, ol, d, n in heapq.nsmallest(k, cand))
+
+        top(ids_a, va, ids_b, vb)
         if not same_block:
-            top(ids_b, vb, ids_a, va, True)
+            top(ids_b, vb, ids_a, va)
         return pd.DataFrame(out, columns=["carpark_id", "lot_type", "other_carpark_id", "other_lot_type", "distance", "shared_cells"])
 
     cands = tagged.groupBy("pair").applyInPandas(compare, _SIMILAR_SCHEMA)

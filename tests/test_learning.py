@@ -85,3 +85,20 @@ def test_backtest_outcomes(spark, folder):
     assert statuses <= {"no_capacity", "already_full", "no_recent_pair", "not_filling", "beyond_horizon", "ok"}
     bad = out.where((F.col("status") == "ok") & F.col("projected_full_at").isNull()).count()
     assert bad == 0
+
+
+def test_nearest_rows_hold_the_nearest_with_exact_distances():
+    # Made-up weeks: gaps, two equal rows, and one with too few shared cells.
+    rng = np.random.default_rng(4)
+    weeks = rng.random((40, 168))
+    weeks[rng.random(weeks.shape) < 0.2] = np.nan
+    weeks[7], weeks[9, :120] = weeks[3], np.nan
+    rows = list(learning.nearest_rows(weeks, weeks, 3, 84, chunk=16))
+    assert [i for i, *_ in rows] == list(range(40))
+    for i, found, dist, shared in rows:
+        diff = weeks[i] - weeks
+        n = (~np.isnan(diff)).sum(axis=1)
+        exact = np.where(n >= 84, np.sqrt(np.nansum(diff**2, axis=1) / np.maximum(n, 1)), np.inf)
+        nearest = [j for j in np.argsort(exact, kind="stable")[:3] if exact[j] < np.inf]
+        assert set(nearest) <= set(found.tolist()) and len(found) <= 5
+        assert dist == pytest.approx(exact[found], abs=1e-12) and shared.tolist() == n[found].tolist()
