@@ -37,15 +37,6 @@ def split_last_days(facts: DataFrame, test_days: int = 7) -> tuple[DataFrame, Da
     return train, test, first_test
 
 
-def _shifted(facts: DataFrame, minutes: int, name: str) -> DataFrame:
-    """Readings re-keyed to the time `minutes` later, for exact look-back joins."""
-    return facts.select(
-        *SERIES,
-        tc.add_minutes(F.col("snapshot_timestamp"), minutes).alias("snapshot_timestamp"),
-        F.col("lots_available").alias(name),
-    )
-
-
 def _slot_of_week(ts: Column) -> list[Column]:
     minute = tc.local_minute_of_day(ts)
     return [tc.local_weekday(ts).alias("_wd"), (minute - F.pmod(minute, F.lit(10))).cast("int").alias("_tod")]
@@ -68,44 +59,33 @@ def availability_forecast(
     the cell, else its training mean.
     """
     base = materialize(
-        facts.select(
+        facts.dropna(subset=SERIES).select(
             *SERIES, "snapshot_timestamp", "local_date", *CELL, "lots_available", *_slot_of_week(F.col("snapshot_timestamp"))
         )
     )
-    train, test, _ = split_last_days(base, test_days)
-    slot_mean = train.groupBy(*SERIES, "_wd", "_tod").agg(F.avg("lots_available").alias("_slot_mean"))
-    cell_mean = train.groupBy(*SERIES, *CELL).agg(F.avg("lots_available").alias("_cell_mean"))
-    series_mean = train.groupBy(*SERIES).agg(F.avg("lots_available").alias("_mean"))
-
-    def with_deviation(rows: DataFrame) -> DataFrame:
-        """Attach the slot mean of each reading and the deviation of the reading `horizon_min` earlier."""
-        lag = base.select(
-            *SERIES,
-            tc.add_minutes(F.col("snapshot_timestamp"), horizon_min).alias("snapshot_timestamp"),
-            F.col("lots_available").alias("_lag"),
-            F.col("_wd").alias("_lwd"),
-            F.col("_tod").alias("_ltod"),
-        )
-        lag_mean = slot_mean.select(*SERIES, F.col("_wd").alias("_lwd"), F.col("_tod").alias("_ltod"), F.col("_slot_mean").alias("_lag_mean"))
-        return (
-            rows.join(slot_mean, [*SERIES, "_wd", "_tod"], "left")
-            .join(lag, [*SERIES, "snapshot_timestamp"], "left")
-            .join(lag_mean, [*SERIES, "_lwd", "_ltod"], "left")
-            .withColumn("_x", F.col("_lag") - F.col("_lag_mean"))
-        )
-
-    fit = with_deviation(train).where(F.col("_x").isNotNull() & F.col("_slot_mean").isNotNull())
-    beta = fit.groupBy(*SERIES).agg(
-        (F.sum(F.col("_x") * (F.col("lots_available") - F.col("_slot_mean"))) / (F.sum(F.col("_x") * F.col("_x")) + F.lit(shrink))).alias("_beta")
-    ).select(*SERIES, F.least(F.greatest(F.col("_beta"), F.lit(0.0)), F.lit(1.0)).alias("_beta"))
-
-    scored = (
-        with_deviation(test)
-        .join(series_mean, SERIES, "inner")
-        .join(cell_mean, [*SERIES, *CELL], "left")
-        .join(beta, SERIES, "left")
-        .join(_shifted(base, 7 * 24 * 60, "_week"), [*SERIES, "snapshot_timestamp"], "left")
+    _, _, first_test = split_last_days(base, test_days)
+    # One shuffle by series serves all windows. A series has one reading a slot, so it is small.
+    series, trained = Window.partitionBy(*SERIES), F.col("local_date") < F.lit(first_test)
+    in_time = series.orderBy(F.unix_micros("snapshot_timestamp"))
+    known = F.when(trained, F.col("lots_available"))
+
+    def earlier(minutes: int) -> Window:
+        return in_time.rangeBetween(-minutes * tc.US_PER_MINUTE, -minutes * tc.US_PER_MINUTE)
+
+    rows = base.repartition(*SERIES).withColumns(
+        {
+            "_slot_mean": F.avg(known).over(Window.partitionBy(*SERIES, "_wd", "_tod")),
+            "_cell_mean": F.avg(known).over(Window.partitionBy(*SERIES, *CELL)),
+            "_mean": F.avg(known).over(series),
+            "_trained": F.count_if(trained).over(series),
+            "_week": F.first("lots_available").over(earlier(7 * 24 * 60)),
+        }
     )
+    rows = rows.withColumn("_y", F.col("lots_available") - F.col("_slot_mean")).withColumn("_x", F.first("_y").over(earlier(horizon_min)))
+    fit = trained & F.col("_x").isNotNull() & F.col("_y").isNotNull()
+    beta = F.sum(F.when(fit, F.col("_x") * F.col("_y"))).over(series) / (F.sum(F.when(fit, F.col("_x") * F.col("_x"))).over(series) + F.lit(shrink))
+    rows = rows.withColumn("_beta", F.least(F.greatest(beta, F.lit(0.0)), F.lit(1.0)))
+    scored = rows.where((F.col("local_date") >= F.lit(first_test)) & (F.col("_trained") > 0))
     baseline = F.coalesce(F.col("_week").cast("double"), F.col("_cell_mean"), F.col("_mean"))
     typical = F.coalesce(F.col("_slot_mean"), F.col("_cell_mean"), F.col("_mean"))
     adjust = F.coalesce(F.col("_beta") * F.col("_x"), F.lit(0.0))
