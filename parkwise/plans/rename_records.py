@@ -8,9 +8,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,14 +52,15 @@ def renamed(text: str | None) -> tuple[str, int | None, str | None]:
         content = None
     if not isinstance(content, dict):
         return "not_json", None, text
-    records = content.get(NEW)
-    status = "unchanged"
-    if OLD in content and NEW not in content:
-        status, records = "renamed", content[OLD]
+    status = "renamed" if OLD in content and NEW not in content else "unchanged"
+    records = content.get(OLD if status == "renamed" else NEW)
+    n_records = len(records) if isinstance(records, list) else None
+    del content, records  # large files are parsed again below
+    if status == "renamed":
         for name, start, end in reversed(top_fields(text)):
             if name == OLD:
                 text = f'{text[:start]}"{NEW}"{text[end:]}'
-    return status, len(records) if isinstance(records, list) else None, text
+    return status, n_records, text
 
 
 def rename_records(objects: DataFrame) -> DataFrame:
@@ -70,17 +69,12 @@ def rename_records(objects: DataFrame) -> DataFrame:
     status is `renamed`, `unchanged` (an object without `value`, or with `values`
     already) or `not_json` (all else, such as an empty or truncated file or a null
     body). n_records is the length of the new text's `values`, null if that is no list.
-    Renaming the new texts again changes none.
+    Renaming the new texts again changes none. Files go to Python a few at a time, by
+    their size, since one can have many megabytes.
     """
 
-    @F.pandas_udf("status string, n_records int, body string")
-    def rename(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            rows = pd.DataFrame([renamed(text) for text in texts], columns=["status", "n_records", "body"])
-            yield rows.astype({"n_records": "Int32"})
-
-    done = objects.select("object_key", rename("body").alias("new"))
-    return done.select("object_key", "new.status", "new.n_records", "new.body")
+    files = objects.select("object_key", "body").rdd.map(lambda file: (file.object_key, *renamed(file.body)))
+    return objects.sparkSession.createDataFrame(files, "object_key string, status string, n_records int, body string")
 
 
 def migrate_lake(bronze: DataFrame, target: str) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from parkwise.session import use_micros_timestamps
@@ -96,17 +96,17 @@ def write_snapshot_files(documents: DataFrame, lake: str) -> int:
     one as a whole. So tasks that are lost and run again leave nothing half written.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = open_lake(lake)
-        for batch in batches:
-            for key, body in zip(batch.column("object_key").to_pylist(), batch.column("body").to_pylist()):
-                path, unfinished = f"{root}/{key}", f"{root}/unfinished/{uuid.uuid4().hex}"
-                for folder in (posixpath.dirname(path), posixpath.dirname(unfinished)):
-                    system.create_dir(folder, recursive=True)
-                with system.open_output_stream(unfinished) as file:
-                    file.write((body or "").encode())
-                system.move(unfinished, path)
-            yield pa.RecordBatch.from_pydict({"files": pa.array([batch.num_rows], pa.int64())})
-
-    written = documents.select("object_key", "body").mapInArrow(run, "files long")
-    return written.agg(F.sum("files")).first()[0] or 0
+    def run(files: Iterator[Row]) -> Iterator[int]:
+        (system, root), written = open_lake(lake), 0
+        for key, body in files:
+            path, unfinished = f"{root}/{key}", f"{root}/unfinished/{uuid.uuid4().hex}"
+            for folder in (posixpath.dirname(path), posixpath.dirname(unfinished)):
+                system.create_dir(folder, recursive=True)
+            with system.open_output_stream(unfinished) as file:
+                file.write((body or "").encode())
+            system.move(unfinished, path)
+            written += 1
+        yield written
+
+    # Rows go to Python a few at a time, by their size.
+    return documents.select("object_key", "body").rdd.mapPartitions(run).sum()
