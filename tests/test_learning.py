@@ -1,5 +1,6 @@
 """Learned answers: exact fixed points and nearest lists, held-out accuracy."""
 
+import datetime as dt
 import math
 import os
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from parkwise.operators import learning, profiles
 from parkwise.operators import facts as fx
 from parkwise.plans import gold_jobs
-from parkwise.sources.tables import read_silver
+from parkwise.sources.tables import SILVER_DDL, read_silver
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +103,12 @@ def test_nearest_rows_hold_the_nearest_with_exact_distances():
         nearest = [j for j in np.argsort(exact, kind="stable")[:3] if exact[j] < np.inf]
         assert set(nearest) <= set(found.tolist()) and len(found) <= 5
         assert dist == pytest.approx(exact[found], abs=1e-12) and shared.tolist() == n[found].tolist()
+
+
+def test_forecast_looks_up_earlier_readings_without_joins(spark):
+    # Made-up readings: one a day at the same time, for nine days.
+    days = [dt.datetime(2025, 2, 10, 7) + dt.timedelta(days=d) for d in range(9)]
+    silver = spark.createDataFrame([("Q7", day, "C", 9 + day.day, 40, None, None, "", "", "HDB", day, "file") for day in days], SILVER_DDL)
+    predictions, _ = learning.availability_forecast(fx.occupancy_facts(silver))
+    assert predictions.count() == 7
+    assert "Join" not in predictions._jdf.queryExecution().optimizedPlan().toString()
