@@ -1,8 +1,9 @@
-"""Facts are derived with one shuffle of the readings."""
+"""Facts, and the look-backs of the backtest, take one shuffle of the readings."""
 
 import datetime as dt
 
 from parkwise.operators import facts as fx
+from parkwise.operators import runs
 from parkwise.sources.tables import SILVER_DDL
 
 
@@ -21,3 +22,12 @@ def test_look_backs_share_the_shuffle_of_the_readings(spark, tmp_path):
     plan = facts._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert "ReusedExchange" in plan and "ExistingRDD" not in plan
     assert plan.count("REPARTITION_BY_COL") == plan.count("ReusedExchange") + 1
+
+
+def test_backtest_joins_only_the_rates(spark):
+    # Made-up readings: one a day at the same time, for nine days.
+    days = [dt.datetime(2025, 2, 10, 7) + dt.timedelta(days=d) for d in range(9)]
+    silver = spark.createDataFrame([("Q7", day, "C", 9 + day.day, 40, None, None, "", "", "HDB", day, "file") for day in days], SILVER_DDL)
+    scored = runs.time_to_full_backtest(fx.occupancy_facts(silver))
+    assert scored.count() == 7
+    assert scored._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
