@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from parkwise.functions import timecells as tc
 from parkwise.functions.materialize import materialize
+from parkwise.functions.together import bring_together
 from parkwise.operators.facts import SERIES
 
 CELL = ["weekday", "bucket_minute"]
@@ -72,7 +73,7 @@ def availability_forecast(
     def earlier(minutes: int) -> Window:
         return in_time.rangeBetween(-minutes * tc.US_PER_MINUTE, -minutes * tc.US_PER_MINUTE)
 
-    rows = base.repartition(*SERIES).withColumns(
+    rows = bring_together(base, *SERIES).withColumns(
         {
             "_slot_mean": F.avg(known).over(Window.partitionBy(*SERIES, "_wd", "_tod")),
             "_cell_mean": F.avg(known).over(Window.partitionBy(*SERIES, *CELL)),
