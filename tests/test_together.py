@@ -4,6 +4,7 @@ import datetime as dt
 
 from parkwise.functions import together
 from parkwise.operators import facts as fx
+from parkwise.sources import lake
 from parkwise.sources.tables import SILVER_DDL
 
 # Made-up readings: 40 car parks with 100 readings each, every one stored twice.
@@ -27,3 +28,14 @@ def test_deduplication_does_not_merge_large_tasks(spark, monkeypatch):
     kept = fx.observation_dedup(spark.createDataFrame(ROWS, SILVER_DDL), ["lots_available"])
     assert kept.rdd.getNumPartitions() == 20
     assert {(r.lots_available - r.n, r.duplicates) for r in kept.selectExpr("*", "(cast(substr(carpark_id, 2) as int) + 40 * cast((unix_seconds(snapshot_timestamp) - unix_seconds(timestamp'2025-02-18 07:00:00')) / 600 as int)) % 7 as n").collect()} == {(0, 2)}
+
+
+def test_snapshot_files_are_dealt_out_before_their_bodies_are_sorted(spark, monkeypatch):
+    # Made-up files: 30 keys with an older and a newer version each.
+    monkeypatch.setattr(lake, "FILES_OF_A_TASK", 5)
+    files = [(f"level=bronze/source=lta/{n}", START + dt.timedelta(hours=version), f"{n} {version}") for n in range(30) for version in (1, 0)]
+    current = lake.current_objects(spark.createDataFrame(files, "object_key string, landed_at timestamp, body string"))
+    assert current.rdd.getNumPartitions() == 12
+    assert {r.body for r in current.collect()} == {f"{n} 1" for n in range(30)}
+    plan = current._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max_by" not in plan.split("Exchange")[-1]
