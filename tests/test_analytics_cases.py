@@ -80,6 +80,15 @@ def test_time_to_full_projection(spark):
     assert r.status in ("ok", "beyond_horizon")
 
 
+def test_time_to_full_stores_no_readings_again(spark, monkeypatch):
+    f = fx.occupancy_facts(silver(spark, [("A", "C", T0 + dt.timedelta(minutes=10 * i), 95 - 10 * i, 100) for i in range(6)]))
+    stored, keep = [], runs.materialize
+    monkeypatch.setattr(runs, "materialize", lambda df: stored.append(df.count()) or keep(df))
+    runs.time_to_full(f, F.lit(T0 + dt.timedelta(minutes=50)).cast("timestamp"), stored=True).collect()
+    # All readings lie in one cell of one series.
+    assert stored == [1, 1]
+
+
 def test_time_to_full_ok_with_dense_cells(spark):
     rows = []
     for d in range(3):
