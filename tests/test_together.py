@@ -23,6 +23,12 @@ def test_large_tables_get_tasks_by_their_rows(spark):
     assert len(sizes) == 20 and sum(sizes) == 8000 and max(sizes) < 800
 
 
+def test_very_large_tables_are_shuffled_without_a_sort(spark):
+    rows = spark.createDataFrame(ROWS, SILVER_DDL)
+    parts = together.bring_together(rows, "carpark_id", "snapshot_timestamp", most=10)
+    assert parts.rdd.getNumPartitions() == 200 and parts.count() == 8000
+
+
 def test_deduplication_does_not_merge_large_tasks(spark, monkeypatch):
     monkeypatch.setattr(together.bring_together, "__kwdefaults__", {"most": 400})
     kept = fx.observation_dedup(spark.createDataFrame(ROWS, SILVER_DDL), ["lots_available"])
